@@ -23,30 +23,40 @@ from peakwise.functions.stats import exact_median, round_half_even
 K = "series_id"
 
 
-def in_calendar(obs: DataFrame, starts: DataFrame) -> DataFrame:
+def _keys(keys: list[str] | None) -> list[str]:
+    return keys or [K]
+
+
+def in_calendar(obs: DataFrame, starts: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Observations of registered series dated on or after the start date."""
+    ks = _keys(keys)
     return (
-        obs.join(starts.select(K, "start_date"), K, "inner")
+        obs.join(starts.select(*ks, "start_date"), ks, "inner")
         .filter(F.col("date") >= F.col("start_date"))
-        .select(K, "date", "hour")
+        .select(*ks, "date", "hour")
     )
 
 
-def calendar_spine(obs: DataFrame, starts: DataFrame) -> DataFrame:
+def calendar_spine(obs: DataFrame, starts: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Every day from each series' start date to its latest observation.
 
     Series whose observations all lie before the start date get no rows.
     """
-    last = in_calendar(obs, starts).groupBy(K).agg(F.max("date").alias("_last"))
-    return (
-        last.join(starts.select(K, "start_date"), K, "inner")
-        .select(K, F.explode(F.sequence("start_date", "_last", F.expr("interval 1 day"))).alias("date"))
+    ks = _keys(keys)
+    last = (
+        in_calendar(obs, starts, ks)
+        .groupBy(*ks)
+        .agg(F.max("date").alias("_last"))
+    )
+    return last.join(starts.select(*ks, "start_date"), ks, "inner").select(
+        *ks, F.explode(F.sequence("start_date", "_last", F.expr("interval 1 day"))).alias("date")
     )
 
 
-def gap_fill_join(spine: DataFrame, obs: DataFrame) -> DataFrame:
+def gap_fill_join(spine: DataFrame, obs: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Attach the observed hour to each spine day; null where none."""
-    return spine.join(obs.select(K, "date", "hour"), [K, "date"], "left").select(K, "date", "hour")
+    ks = _keys(keys)
+    return spine.join(obs.select(*ks, "date", "hour"), [*ks, "date"], "left").select(*ks, "date", "hour")
 
 
 def imputed_flag(gaps: DataFrame) -> DataFrame:
@@ -54,13 +64,14 @@ def imputed_flag(gaps: DataFrame) -> DataFrame:
     return gaps.withColumn("is_imputed", F.col("hour").isNull().cast("int"))
 
 
-def impute_seasonal_median(gaps: DataFrame) -> DataFrame:
+def impute_seasonal_median(gaps: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Fill null hours with the rounded median of the series' observed hours
     on the same weekday and month, pooled over years; null if none."""
-    w = Window.partitionBy(K, F.weekday("date"), F.month("date"))
+    ks = _keys(keys)
+    w = Window.partitionBy(*ks, F.weekday("date"), F.month("date"))
     fill = round_half_even(exact_median("hour").over(w)).cast("int")
     return imputed_flag(gaps).select(
-        K, "date", F.coalesce(F.col("hour"), fill).alias("hour"), "is_imputed"
+        *ks, "date", F.coalesce(F.col("hour"), fill).alias("hour"), "is_imputed"
     )
 
 
@@ -73,18 +84,23 @@ def impute_global_median(seasonal: DataFrame) -> DataFrame:
     )
 
 
-def fill_remaining(seasonal: DataFrame) -> DataFrame:
+def fill_remaining(seasonal: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Give every still-null day the series' fallback fill hour."""
-    w = Window.partitionBy(K)
+    ks = _keys(keys)
+    w = Window.partitionBy(*ks)
     fill = round_half_even(exact_median("hour").over(w)).cast("int")
-    return seasonal.select(K, "date", F.coalesce(F.col("hour"), fill).alias("hour"), "is_imputed")
+    return seasonal.select(*ks, "date", F.coalesce(F.col("hour"), fill).alias("hour"), "is_imputed")
 
 
-def densify(obs: DataFrame, starts: DataFrame) -> DataFrame:
+def densify(obs: DataFrame, starts: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Dense, imputed daily series: ``series_id, date, hour, is_imputed``.
 
     ``obs`` holds ``series_id, date, hour`` unique per series day;
     ``starts`` holds ``series_id, start_date`` for the series to build.
+    ``keys`` names the series key columns (default ``series_id``); a
+    forecast origin can be part of the key, so that one plan builds the
+    history of every (series, origin) at once.
     """
-    spine = calendar_spine(obs, starts)
-    return fill_remaining(impute_seasonal_median(gap_fill_join(spine, obs)))
+    ks = _keys(keys)
+    spine = calendar_spine(obs, starts, ks)
+    return fill_remaining(impute_seasonal_median(gap_fill_join(spine, obs, ks), ks), ks)
