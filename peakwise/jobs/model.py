@@ -170,3 +170,31 @@ def evaluate_holdout(spark: SparkSession, root: str) -> DataFrame:
         "n_rows bigint, n_observed bigint, majority_accuracy double, accuracy double, accuracy_observed double, "
         "matrix_accuracy double, precision double, recall double, f1 double",
     )
+
+
+def recursive_forecast(
+    spark: SparkSession, root: str, year: int = 2025, month: int = 8, folder: str | None = None
+) -> DataFrame:
+    """Every day of (year, month) forecast day by day with the trained model,
+    each prediction fed back as history for the next day.
+
+    ``folder`` keeps the per-day steps; running again with the same folder
+    resumes after the last completed day.
+    """
+    from peakwise.jobs import forecasting
+    from peakwise.plans import forecast as fc
+    from peakwise.plans import recursive
+    from peakwise.sources.holidays import holiday_dates
+
+    t = common.tables(spark, root)
+    keyed = forecasting.keyed_targets(spark, root, fc.calendar_months(forecasting.registry(spark, root), year, month))
+    history = common.write_table(
+        fc.histories(common.observations(spark, root), keyed), spark, f"forecast_history_{year}_{month:02d}"
+    )
+    state = recursive.initial_state(history, keyed, t.peak_series)
+    drift = recursive.mode_drift_lookup(history, keyed)
+    steps = folder or output_path(spark, "forecasts", f"recursive_{year}_{month:02d}")
+    out = recursive.run(spark, trained_model(spark, root), state, drift, holiday_dates(t.holiday_calendar), steps)
+    return out.join(keyed.select(*recursive.HKEYS, "first_day", "last_day"), recursive.HKEYS).filter(
+        F.col("date").between(F.col("first_day"), F.col("last_day"))
+    ).select(K, "date", "predicted_hour")
