@@ -172,6 +172,30 @@ def evaluate_holdout(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def forecast_months(spark: SparkSession, root: str, months: DataFrame, folder: str) -> DataFrame:
+    """Recursive model forecasts of every (series_id, year, month) in
+    ``months``: ``series_id, year, month, date, predicted_hour``.
+
+    Each month's history holds only observations before its first day;
+    months sharing a history are forecast once, and all histories advance
+    together one day per step. ``folder`` keeps the steps for resuming.
+    """
+    from peakwise.jobs import forecasting
+    from peakwise.plans import forecast as fc
+    from peakwise.plans import recursive
+    from peakwise.sources.holidays import holiday_dates
+
+    t = common.tables(spark, root)
+    keyed = forecasting.keyed_targets(spark, root, months)
+    history = common.write_table(fc.histories(common.observations(spark, root), keyed), spark, "forecast_history")
+    state = recursive.initial_state(history, keyed, t.peak_series)
+    drift = recursive.mode_drift_lookup(history, keyed)
+    out = recursive.run(spark, trained_model(spark, root), state, drift, holiday_dates(t.holiday_calendar), folder)
+    return out.join(keyed.select(*recursive.HKEYS, "year", "month", "first_day", "last_day"), recursive.HKEYS).filter(
+        F.col("date").between(F.col("first_day"), F.col("last_day"))
+    ).select(K, "year", "month", "date", "predicted_hour")
+
+
 def recursive_forecast(
     spark: SparkSession, root: str, year: int = 2025, month: int = 8, folder: str | None = None
 ) -> DataFrame:
@@ -183,18 +207,85 @@ def recursive_forecast(
     """
     from peakwise.jobs import forecasting
     from peakwise.plans import forecast as fc
-    from peakwise.plans import recursive
-    from peakwise.sources.holidays import holiday_dates
 
-    t = common.tables(spark, root)
-    keyed = forecasting.keyed_targets(spark, root, fc.calendar_months(forecasting.registry(spark, root), year, month))
-    history = common.write_table(
-        fc.histories(common.observations(spark, root), keyed), spark, f"forecast_history_{year}_{month:02d}"
-    )
-    state = recursive.initial_state(history, keyed, t.peak_series)
-    drift = recursive.mode_drift_lookup(history, keyed)
+    months = fc.calendar_months(forecasting.registry(spark, root), year, month)
     steps = folder or output_path(spark, "forecasts", f"recursive_{year}_{month:02d}")
-    out = recursive.run(spark, trained_model(spark, root), state, drift, holiday_dates(t.holiday_calendar), steps)
-    return out.join(keyed.select(*recursive.HKEYS, "first_day", "last_day"), recursive.HKEYS).filter(
-        F.col("date").between(F.col("first_day"), F.col("last_day"))
-    ).select(K, "date", "predicted_hour")
+    return forecast_months(spark, root, months, steps).select(K, "date", "predicted_hour")
+
+
+def requested_months(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (series_id, year, month) of the valid first requests; a
+    request without a series asks for every registered series."""
+    from peakwise.jobs import forecasting
+
+    ok = forecasting.parse_forecast_requests(spark, root).filter((F.col("status") == "ok") & (F.col("is_repeat") == 0))
+    named = ok.filter(F.col(K).isNotNull()).select(K, F.col("target_year").alias("year"), "month")
+    # Requests for every series name calendar months, a set bounded by the
+    # calendar, so they are collected and fanned out over the registry.
+    every = [(r["year"], r["month"]) for r in ok.filter(F.col(K).isNull()).select(
+        F.col("target_year").alias("year"), "month").distinct().collect()]
+    pairs = F.array(*[F.struct(F.lit(y).alias("year"), F.lit(m).alias("month")) for y, m in every])
+    fanned = forecasting.registry(spark, root).select(K, F.explode(pairs).alias("_p")).select(K, "_p.year", "_p.month")
+    return named.unionByName(fanned.select(K, "year", "month")).distinct()
+
+
+def forecast_requested_months(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Forecasts answering the month requests, also saved as CSV files.
+
+    Steps are kept in ``folder`` (default: under the run folder), so an
+    unfinished run continues where it stopped when given the same folder.
+    """
+    from peakwise.sources.forecast_csv import write_forecast_csv
+
+    base = folder or output_path(spark, "requests")
+    rows = common.write_table(
+        forecast_months(spark, root, requested_months(spark, root), f"{base}/steps").select(K, "date", "predicted_hour"),
+        spark, "requested_forecasts",
+    )
+    write_forecast_csv(rows, f"{base}/csv")
+    return rows
+
+
+def forecast_csv_sink(spark: SparkSession, root: str) -> DataFrame:
+    """The requested forecasts written as CSV folders and read back."""
+    from peakwise.sources.forecast_csv import read_forecast_csv
+
+    base = output_path(spark, "csv_sink")
+    forecast_requested_months(spark, root, base)
+    return read_forecast_csv(spark, f"{base}/csv")
+
+
+def monthly_backtest(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
+    """January to July replayed with the trained model, one origin per month,
+    paired with the dense actuals; scores of all pairs are written beside."""
+    from peakwise.jobs import forecasting
+
+    months = forecasting.all_series_months(spark, root, year, list(range(1, 8)))
+    fcst = forecast_months(spark, root, months, output_path(spark, "forecasts", f"backtest_{year}"))
+    dense = common.union_series(spark, root).select(K, "date", F.col("hour").cast("int").alias("actual"), "is_imputed")
+    pairs = common.write_table(
+        fcst.join(dense, [K, "date"]).select(
+            K, "date", F.col("month").cast("int").alias("origin_month"), "predicted_hour", "actual",
+            F.col("is_imputed").cast("int").alias("is_imputed"),
+        ),
+        spark, "backtest_pairs",
+    )
+    scored = pairs.filter(F.col("actual").isNotNull()).select(
+        "actual", F.col("predicted_hour").alias("predicted"), "is_imputed"
+    )
+    s = metrics.summary(scored)
+    maj = split.majority_hour(training_parts(spark, root))
+    obs = scored.agg(
+        F.avg(F.when(F.col("is_imputed") == 0, (F.col("actual") == F.col("predicted")).cast("double"))).alias("a"),
+        split.hit_rate(scored, "actual", maj, observed_only=True).alias("m"),
+    ).first()
+    common.write_table(metrics.confusion_matrix(scored), spark, "backtest_confusion_matrix")
+    common.write_table(
+        spark.createDataFrame(
+            [(s["n_pairs"], s["accuracy"], s["precision"], s["recall"], s["f1"], obs["a"], obs["m"])],
+            "n_pairs bigint, accuracy double, precision double, recall double, f1 double, "
+            "accuracy_observed double, majority_accuracy_observed double",
+        ),
+        spark, "backtest_scores",
+    )
+    return pairs
