@@ -34,7 +34,7 @@ PROB_FLOOR = 1e-15
 
 @dataclass
 class BoostParams:
-    """Training settings; the defaults are the project's reference settings."""
+    """Training settings; the defaults are the tuned settings of the peak-hour model."""
 
     learning_rate: float = 0.1105
     max_rounds: int = 3000
