@@ -29,7 +29,8 @@ from peakwise.llm.words import shingles
 
 WORDS = 5
 COUNTERS = 1 << 16
-#: Longs of the parity sketch: bit i tells whether an odd number of n-grams falls on i.
+#: Longs of a short parity sketch: bit i tells whether an odd number of n-grams falls on i.
+#: Larger sets also have a long one, with at least as many bits as n-grams.
 SKETCH = 8
 SKETCH_COLUMNS = [f"s{i}" for i in range(SKETCH)]
 
@@ -43,35 +44,39 @@ def set_id(grams: np.ndarray) -> int:
     return int(np.uint64(xxh3_64_intdigest(grams.tobytes())).astype(np.int64))
 
 
-def sketch(grams: np.ndarray) -> np.ndarray:
-    odd = np.bincount((grams >> np.uint64(64 - 9)).astype(np.int64), minlength=64 * SKETCH) & 1
+def sketch(grams: np.ndarray, longs: int) -> np.ndarray:
+    odd = np.bincount((grams & np.uint64(64 * longs - 1)).astype(np.int64), minlength=64 * longs) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def long_sketch(grams: np.ndarray) -> np.ndarray:
+    return sketch(grams, max(SKETCH, 1 << (max(0, len(grams) - 1) // 64).bit_length()))
+
+
 def measured_sets(docs: DataFrame) -> DataFrame:
     """One row per document with its set's id, size and sketch, and besides,
     rows with ``counter`` and ``hits``: how many n-grams each task counted there."""
     key = dict(docs.dtypes)["doc_id"]
-    schema = f"doc_id {key}, set_id bigint, n bigint, " + "".join(f"{c} bigint, " for c in SKETCH_COLUMNS) + "counter int, hits bigint"
+    schema = f"doc_id {key}, set_id bigint, n bigint, " + "".join(f"{c} bigint, " for c in SKETCH_COLUMNS) + "bits array<bigint>, counter int, hits bigint"
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits, ids = np.zeros(COUNTERS, np.int64), None
-        names = ["doc_id", "set_id", "n", *SKETCH_COLUMNS, "counter", "hits"]
+        names = ["doc_id", "set_id", "n", *SKETCH_COLUMNS, "bits", "counter", "hits"]
         for batch in batches:
             ids = batch["doc_id"]
             sets = [shingles(text.as_py(), WORDS) for text in batch["text"]]
             for grams in sets:
                 hits += np.bincount((grams & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-            sketches = np.array([sketch(g) for g in sets]).reshape(-1, SKETCH)
+            sketches = np.array([sketch(g, SKETCH) for g in sets]).reshape(-1, SKETCH)
             nothing = pa.nulls(len(sets))
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array([set_id(g) if len(g) else None for g in sets], pa.int64()), pa.array(list(map(len, sets)), pa.int64()),
-                 *map(pa.array, sketches.T), nothing.cast(pa.int32()), nothing.cast(pa.int64())], names)
+                 *map(pa.array, sketches.T), pa.array([long_sketch(g) for g in sets], pa.list_(pa.int64())), nothing.cast(pa.int32()), nothing.cast(pa.int64())], names)
         if ids is not None:
             at = hits.nonzero()[0]
             nothing = pa.nulls(len(at))
             yield pa.RecordBatch.from_arrays(
-                [nothing.cast(ids.type), *[nothing.cast(pa.int64())] * (2 + SKETCH), pa.array(at.astype(np.int32)), pa.array(hits[at])], names)
+                [nothing.cast(ids.type), *[nothing.cast(pa.int64())] * (2 + SKETCH), nothing.cast(pa.list_(pa.int64())), pa.array(at.astype(np.int32)), pa.array(hits[at])], names)
 
     return docs.select("doc_id", "text").mapInArrow(measured, schema)
 
@@ -117,45 +122,69 @@ def whole_sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(listed, "set_id bigint, grams array<bigint>")
 
 
-def may_link(a: str, b: str) -> Column:
-    """The filters for two sets that share an n-gram at ``place`` of each.
+def sizes_fit(a: str, b: str) -> Column:
+    """The length and positional filters for two sets that share an n-gram at ``place`` of each.
 
-    Length: the sizes may differ by a fifth. Positional: the n-grams before and
-    after the shared one bound the overlap. Suffix: the sketches' difference
-    bounds the number of n-grams in only one of the sets from below.
+    The sizes may differ by a fifth. The n-grams before and after the shared
+    one bound the overlap.
     """
     x, y = (lambda c: F.col(f"{a}.{c}")), (lambda c: F.col(f"{b}.{c}"))
-    both = x("n") + y("n")
-    shared = F.least(x("place"), y("place")) + 1 + F.least(x("n") - x("place"), y("n") - y("place")) - 1
-    apart = sum((F.bit_count(x(c).bitwiseXOR(y(c))) for c in SKETCH_COLUMNS), F.lit(0))
-    return (5 * F.least(x("n"), y("n")) >= 4 * F.greatest(x("n"), y("n"))) & (9 * shared >= 4 * both) & (9 * apart <= both)
+    shared = F.least(x("place"), y("place")) + F.least(x("n") - x("place"), y("n") - y("place"))
+    return (5 * F.least(x("n"), y("n")) >= 4 * F.greatest(x("n"), y("n"))) & (9 * shared >= 4 * (x("n") + y("n")))
+
+
+def short_sketches_fit(a: str, b: str) -> Column:
+    """The suffix filter: n-grams in only one of the sets are at least as many as differing bits."""
+    apart = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in SKETCH_COLUMNS), F.lit(0))
+    return 9 * apart <= F.col(f"{a}.n") + F.col(f"{b}.n")
+
+
+def long_sketches_fit(x: Column, y: Column) -> Column:
+    """The same with the long sketches. One of double length is folded first."""
+
+    def folded(own: Column, other: Column) -> Column:
+        half = F.size(other)
+        return F.when(F.size(own) > half, F.zip_with(F.slice(own, 1, half), F.slice(own, half + 1, half), lambda p, q: p.bitwiseXOR(q))).otherwise(own)
+
+    bits = F.zip_with(folded(x["bits"], y["bits"]), folded(y["bits"], x["bits"]), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return 9 * F.aggregate(bits, F.lit(0), lambda a, b: a + b) <= x["n"] + y["n"]
 
 
 class Links:
-    """Finds the groups of similar sets in passes over candidate pairs."""
+    """Finds the groups of similar sets in passes over candidate pairs.
 
-    def __init__(self, docs: DataFrame, measured: DataFrame, shared: DataFrame):
-        self.docs, self.measured, self.shared = docs, measured, shared
-        self.groups = written(shared.select("set_id", F.col("set_id").alias("group")).distinct(), "groups")
+    ``sets`` has a row for each distinct set, ``shared`` one for each n-gram of
+    a prefix that another prefix holds too.
+    """
 
-    def mixed(self) -> DataFrame:
-        """Members of n-grams that still occur in more than one group."""
-        rows = self.shared.join(self.groups, "set_id")
+    def __init__(self, docs: DataFrame, sets: DataFrame, shared: DataFrame):
+        self.docs, self.sets, self.shared = docs, sets, shared
+        self.groups = sets.select("set_id", F.col("set_id").alias("group"))
+
+    def members(self) -> DataFrame:
+        """Rows of ``shared`` with their group, of n-grams that still occur in more than one group."""
+        rows = self.shared.join(sent_if_small(self.groups), "set_id")
         several = rows.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        return rows.join(several.select("gram"), "gram", "left_semi")
+        rows = written(rows.join(several.select("gram"), "gram", "left_semi"), "members")
+        self.shared = rows.drop("group")  # groups only grow, so the others are done with
+        return rows
+
+    def filtered(self, pairs: DataFrame) -> DataFrame:
+        """The pairs ``a``, ``b`` that pass the suffix filter with long sketches."""
+        side = lambda name: self.sets.select(F.col("set_id").alias(name), F.struct("n", "bits").alias(f"set_{name}"))
+        both = sent_if_small(written(pairs, "candidates")).join(side("a"), "a").join(side("b"), "b")
+        return both.where(long_sketches_fit(F.col("set_a"), F.col("set_b"))).drop("set_a", "set_b")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a``, ``b`` whose whole sets are similar, each compared once."""
-        pairs = written(pairs.select("a", "b").distinct(), "pairs")
-        ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-        one = (self.measured.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-               .select("doc_id").where("doc_id is not null").distinct())
+        """The pairs whose whole sets are similar, each compared once."""
+        pairs = written(pairs.select("a", "b"), "pairs")
+        ids = written(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "paired")
+        one = self.sets.join(ids, "set_id", "left_semi").select("doc_id").where("doc_id is not null").distinct()
         needed = self.docs.join(sent_if_small(written(one, "needed")), "doc_id", "left_semi").select("text")
         unnamed = self.docs.where("doc_id is null").select("text")
-        sets = written(whole_sets(needed.union(unnamed)).join(ids, "set_id", "left_semi"), "sets")
-        x, y = sets.toDF("a", "x"), sets.toDF("b", "y")
+        sets = written(whole_sets(needed.union(unnamed)).join(sent_if_small(ids), "set_id", "left_semi"), "whole_sets")
         common = F.size(F.array_intersect("x", "y"))
-        return (sent_if_small(pairs).join(x, "a").join(y, "b")
+        return (sent_if_small(pairs).join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
                 .where(9 * common >= 4 * (F.size("x") + F.size("y"))).select("a", "b"))
 
     def connect(self, pairs: DataFrame) -> None:
@@ -166,24 +195,23 @@ class Links:
         merged = components(between).toDF("group", "merged")
         self.groups = written(self.groups.join(merged, "group", "left").select("set_id", F.coalesce("merged", "group").alias("group")), "groups")
 
-    def with_partner(self, seed: Column, each: bool) -> DataFrame:
-        """Each member of an n-gram beside the n-gram's member with the lowest hash."""
-        members = self.mixed()
-        chosen = members.groupBy("gram").agg(F.min_by(F.struct(*members.columns), F.xxhash64("set_id", seed)).alias("y"))
-        pairs = (members.select("gram", F.struct(*members.columns).alias("x")).join(chosen, "gram")
-                 .where((F.col("x.group") != F.col("y.group")) & may_link("x", "y"))
-                 .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).count())
-        if each:
-            return pairs
-        return pairs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    def with_partner(self, seed: Column) -> DataFrame:
+        """Each member of an n-gram beside the n-gram's member with the lowest hash, with the ``count`` of such n-grams."""
+        members = self.members()
+        row = F.struct("set_id", "place", "n", "group")
+        chosen = members.groupBy("gram").agg(F.min_by(row, F.xxhash64("set_id", seed)).alias("y"))
+        return self.filtered(members.select("gram", row.alias("x")).join(chosen, "gram")
+                             .where((F.col("x.group") != F.col("y.group")) & sizes_fit("x", "y"))
+                             .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).count())
 
     def remaining(self) -> DataFrame:
         """All pairs of different groups that share an n-gram and pass the filters."""
-        members = self.mixed()
+        members = self.members().join(self.sets.select("set_id", *SKETCH_COLUMNS), "set_id")
         x, y = members.alias("x"), members.alias("y")
-        return (x.join(y, F.col("x.gram") == F.col("y.gram"))
-                .where((F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.group") != F.col("y.group")) & may_link("x", "y"))
-                .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
+        return self.filtered(x.join(y, F.col("x.gram") == F.col("y.gram"))
+                             .where((F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.group") != F.col("y.group"))
+                                    & sizes_fit("x", "y") & short_sketches_fit("x", "y"))
+                             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -200,15 +228,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     for row in measured.where("counter is not null").groupBy("counter").agg(F.sum("hits").alias("hits")).collect():  # at most COUNTERS
         counts[row["counter"]] = row["hits"]
     of_docs = measured.where("n is not null").drop("counter", "hits")
-    rare = prefixes(docs, counts)
+    sets = written(of_docs.where("set_id is not null").groupBy("set_id").agg(
+        *[F.first(c).alias(c) for c in ("n", *SKETCH_COLUMNS, "bits")], F.min("doc_id").alias("doc_id")), "sets")
+    rare = written(prefixes(docs, counts), "prefixes")
     often = rare.groupBy("gram").count().where("count > 1").select("gram")
-    met = written(rare.join(often, "gram"), "shared")
-    sizes = of_docs.where("set_id is not null").groupBy("set_id").agg(*[F.first(c).alias(c) for c in ("n", *SKETCH_COLUMNS)])
-    shared = written(met.join(sizes, "set_id"), "shared_sized")
+    shared = written(rare.join(often, "gram").join(sent_if_small(sets.select("set_id", "n")), "set_id").distinct(), "shared")
 
-    links = Links(docs, of_docs, shared)
-    links.connect(links.with_partner(F.lit(0), each=False))
-    links.connect(links.with_partner(F.col("gram"), each=True))
+    links = Links(docs, sets, shared)
+    best = links.with_partner(F.lit(0)).groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    links.connect(best)
+    links.connect(links.with_partner(F.col("gram")))
     links.connect(links.remaining())
 
     grouped = of_docs.join(links.groups, "set_id", "left").select("doc_id", "n", "set_id", F.coalesce("group", "set_id").alias("group"))

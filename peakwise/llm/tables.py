@@ -10,15 +10,25 @@ from pyspark.sql import functions as F
 from peakwise.session import output_path
 
 
+#: Spark's setting to delete the shuffle files of a query when it has ended.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared folder and read it back.
 
     This cuts the lineage: a lost executor re-reads the table instead of
-    repeating the work before it, and later joins know its real size.
+    repeating the work before it, and later joins know its real size. As the
+    written table replaces them, the shuffle files behind it are deleted.
     """
     spark = df.sparkSession
     path = output_path(spark, "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
