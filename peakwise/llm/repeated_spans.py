@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from peakwise.llm.tables import sent_if_small, written
+from peakwise.llm.tables import written
 from peakwise.llm.words import scatter
 
 #: A sentence ends with its closing marks or line ends. The sentences of a text join to the text.
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+|[^.!?\n]+\Z")
 #: Words that a run must hold, so that common short sentences stay.
 RUN_WORDS = 30
+#: Span and key numbers up to which the table of repeats is sent to all executors (8 bytes each).
+BROADCAST_NUMBERS = 2_000_000
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 2**64)
 
@@ -109,8 +111,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(gone, pa.int32())], ["text", "n_removed"])
 
     found = written(repeated_spans(docs), "repeats")
+    numbers = found.agg(F.sum(F.size("spans") + 4)).first()[0] or 0
+    sent = F.broadcast(found) if numbers <= BROADCAST_NUMBERS else found
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_key"))
     same = F.col("row.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("r.text_key") == F.col("f.text_key"))
-    joined = rows.alias("r").join(sent_if_small(found, 200_000).alias("f"), same, "left").select("row", cleaned(F.col("row.text"), F.col("spans")).alias("new"))
+    joined = rows.alias("r").join(sent.alias("f"), same, "left").select("row", cleaned(F.col("row.text"), F.col("spans")).alias("new"))
     own = [(F.col("new.text") if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "n_removed"]
     return joined.select(*own, "new.n_removed")
