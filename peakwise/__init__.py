@@ -14,9 +14,8 @@ Subpackages:
 - ``operators``: DataFrame -> DataFrame steps (densify, features, profiles,
   density clustering, splits, metrics, boosted trees).
 - ``plans``: composed pipelines (dense series, training, forecasting).
-- ``streaming``: Structured Streaming versions of the ingestion pipelines.
 - ``jobs``: one function per named job, taking ``(spark, root)`` where
   ``root`` is the folder holding the input tables.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming", "jobs"]
+__all__ = ["functions", "sources", "operators", "plans", "jobs"]

@@ -60,7 +60,3 @@ def boundary_columns(d: Column | str = "date") -> dict[str, Column]:
         "is_year_start": ((day == 1) & (m == 1)).cast("int"),
         "is_year_end": ((day == 31) & (m == 12)).cast("int"),
     }
-
-
-def month_start(year: Column, month: Column) -> Column:
-    return F.make_date(year, month, F.lit(1))

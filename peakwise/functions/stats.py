@@ -15,8 +15,3 @@ def exact_median(col: Column | str) -> Column:
 def round_half_even(col: Column) -> Column:
     """Round to a whole number, ties to even (10.5 -> 10, 11.5 -> 12)."""
     return F.bround(col, 0)
-
-
-def rounded_median_int(col: Column | str) -> Column:
-    """Exact median rounded half to even, as an integer."""
-    return round_half_even(exact_median(col)).cast("int")

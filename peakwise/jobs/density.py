@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from peakwise.jobs.features import _FEATURES, feature_table
 from peakwise.operators import density
 
 K = "series_id"
-log = logging.getLogger(__name__)
 
 _POINTS = _FEATURES + """,
 pts AS (
@@ -90,11 +87,11 @@ def dbscan_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def density_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """Noise rows of the density clustering; logs their count and the first five."""
-    out = density.density_anomalies(_rows(spark, root)).select(K, "date", *density.COORDS)
-    n = out.count()
-    first = out.orderBy(K, "date").limit(5).collect()
-    log.info("density anomalies: %d rows; first five: %s", n, [tuple(r) for r in first])
+    """Noise rows of the density clustering; prints their count and the first five."""
+    noise = dbscan_clusters(spark, root).filter("is_anomaly = 1").select(K, "date")
+    out = _rows(spark, root).join(noise, [K, "date"], "left_semi").select(K, "date", *density.COORDS)
+    print(f"{noise.count()} density anomalies; the first five:")
+    out.orderBy(K, "date").show(5)
     return out
 
 

@@ -9,8 +9,10 @@ scores rows never holds the fitting lineage.
 
 from __future__ import annotations
 
-import os
+import hashlib
+import json
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +22,16 @@ from peakwise.jobs.evaluation import holdout_rows, training_parts
 from peakwise.jobs.features import feature_table
 from peakwise.operators import boosting, metrics, split
 from peakwise.operators.features import MODEL_FEATURES
-from peakwise.session import output_path
+from peakwise.session import inputs_version, output_path
 
 K = "series_id"
 
 _LOCK = threading.Lock()
-_MODELS: dict[tuple[int, str], tuple[str, str]] = {}
+_MODELS: dict[tuple[str, str, str], tuple[str, str]] = {}
 
 
-def _key(spark: SparkSession, root: str) -> tuple[int, str]:
-    return (id(spark.sparkContext._jsc), os.path.abspath(root))
+def _key(spark: SparkSession, root: str) -> tuple[str, str, str]:
+    return (spark.sparkContext.applicationId, root, inputs_version(spark, root))
 
 
 def _fitted(spark: SparkSession, root: str, params: boosting.BoostParams | None = None) -> tuple[str, str]:
@@ -40,9 +42,9 @@ def _fitted(spark: SparkSession, root: str, params: boosting.BoostParams | None
     if found is None:
         parts = training_parts(spark, root)
         model, losses = boosting.fit(parts.filter(F.col("part").isin("train", "valid")), MODEL_FEATURES, params)
-        model_path = output_path(spark, "models", "peak_hour")
+        folder = output_path(spark, "models", uuid.uuid4().hex)
+        model_path, loss_path = f"{folder}/peak_hour", f"{folder}/losses"
         model.save(model_path)
-        loss_path = output_path(spark, "models", "peak_hour_losses")
         losses.write.mode("errorifexists").parquet(loss_path)
         found = (model_path, loss_path)
         with _LOCK:
@@ -100,7 +102,7 @@ def model_save_load(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of the model before and after a save and a reload in a
     new session; the two hours must agree on every row."""
     model = trained_model(spark, root)
-    path = output_path(spark, "models", "round_trip")
+    path = output_path(spark, "models", f"round_trip-{uuid.uuid4().hex}")
     model.save(path)
     other = spark.newSession()
     reloaded = boosting.PeakHourModel.load(other, path)
@@ -178,7 +180,9 @@ def forecast_months(spark: SparkSession, root: str, months: DataFrame, folder: s
 
     Each month's history holds only observations before its first day;
     months sharing a history are forecast once, and all histories advance
-    together one day per step. ``folder`` keeps the steps for resuming.
+    together one day per step. ``folder`` keeps the steps for resuming, apart
+    for each combination of input files, model and months, so another run's
+    steps are never taken for this one's.
     """
     from peakwise.jobs import forecasting
     from peakwise.plans import forecast as fc
@@ -190,7 +194,11 @@ def forecast_months(spark: SparkSession, root: str, months: DataFrame, folder: s
     history = common.write_table(fc.histories(common.observations(spark, root), keyed), spark, "forecast_history")
     state = recursive.initial_state(history, keyed, t.peak_series)
     drift = recursive.mode_drift_lookup(history, keyed)
-    out = recursive.run(spark, trained_model(spark, root), state, drift, holiday_dates(t.holiday_calendar), folder)
+    model = trained_model(spark, root)
+    asked = months.agg(F.count("*"), F.bit_xor(F.xxhash64(K, "year", "month"))).first()
+    run = [inputs_version(spark, root), model.classes, model.features, model.best_round, model.rounds, model.params, list(asked)]
+    steps = f"{folder}/{hashlib.sha256(json.dumps(run, sort_keys=True).encode()).hexdigest()[:16]}"
+    out = recursive.run(spark, model, state, drift, holiday_dates(t.holiday_calendar), steps)
     return out.join(keyed.select(*recursive.HKEYS, "year", "month", "first_day", "last_day"), recursive.HKEYS).filter(
         F.col("date").between(F.col("first_day"), F.col("last_day"))
     ).select(K, "year", "month", "date", "predicted_hour")
@@ -220,12 +228,11 @@ def requested_months(spark: SparkSession, root: str) -> DataFrame:
 
     ok = forecasting.parse_forecast_requests(spark, root).filter((F.col("status") == "ok") & (F.col("is_repeat") == 0))
     named = ok.filter(F.col(K).isNotNull()).select(K, F.col("target_year").alias("year"), "month")
-    # Requests for every series name calendar months, a set bounded by the
-    # calendar, so they are collected and fanned out over the registry.
-    every = [(r["year"], r["month"]) for r in ok.filter(F.col(K).isNull()).select(
-        F.col("target_year").alias("year"), "month").distinct().collect()]
-    pairs = F.array(*[F.struct(F.lit(y).alias("year"), F.lit(m).alias("month")) for y, m in every])
-    fanned = forecasting.registry(spark, root).select(K, F.explode(pairs).alias("_p")).select(K, "_p.year", "_p.month")
+    # Requests for every series name calendar months, so their list is bounded
+    # by the calendar and fanned out over the registry.
+    every = ok.filter(F.col(K).isNull()).select(F.struct(F.col("target_year").alias("year"), "month").alias("_m")).agg(F.collect_set("_m").alias("_months"))
+    fanned = (forecasting.registry(spark, root).join(F.broadcast(every)).select(K, F.explode("_months").alias("_p"))
+              .select(K, "_p.year", "_p.month"))
     return named.unionByName(fanned.select(K, "year", "month")).distinct()
 
 

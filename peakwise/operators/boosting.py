@@ -113,7 +113,7 @@ class PeakHourModel:
     @classmethod
     def load(cls, spark, path: str) -> "PeakHourModel":
         meta = json.loads(_read_text(spark, path, "model.json"))
-        boosters = [GBTClassificationModel.load(os.path.join(path, f"class_{c}")) for c in meta["classes"]]
+        boosters = [GBTClassificationModel.read().session(spark).load(os.path.join(path, f"class_{c}")) for c in meta["classes"]]
         return cls(meta["classes"], meta["features"], boosters, meta["best_round"], meta.get("params", {}))
 
 

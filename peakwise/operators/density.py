@@ -3,37 +3,28 @@
 Each day is the point (dow, month, is_weekend, hour), unscaled, with
 Euclidean distance, ``eps`` 1.5 and ``min_samples`` 15, per series.
 
-Plan, all as joins and aggregations keyed by series:
-
-1. Equal points collapse to one weighted point (count, first date); a
-   series has at most 7 x 12 x 24 = 2,016 distinct points, whatever its
-   length, so nothing below grows with the number of days.
-2. Neighbours are found by an equi-join on the integer offsets within
-   ``eps`` (33 offsets for 1.5 in four integer dimensions), not by a
-   product of points.
-3. A point is core when the counts of its neighbours, itself included,
-   sum to at least ``min_samples``; noise when no neighbour is core.
-4. Clusters are the connected components of core points, found by
-   propagating the smallest point id along core-to-core edges until no
-   label changes (rounds bounded by the grid diameter), with a reliable
-   checkpoint every few rounds to keep the plan short.
-5. Clusters are numbered per series from 0 by their earliest core day; a
-   border point takes the lowest number among its core neighbours.
+Equal days collapse to one weighted point, so a series has at most
+7 x 12 x 24 = 2,016 points however long it is. The points are shuffled once by
+series, and each series' clusters are found with array operations:
+
+1. Neighbours are the points at the integer offsets within ``eps``.
+2. A point is core when the days at its neighbours, itself included, number at
+   least ``min_samples``; it is noise when no neighbour is core.
+3. Clusters are the connected components of core points, numbered from 0 by
+   their earliest core day. A border point takes the lowest number among its
+   core neighbours.
 """
 
 from __future__ import annotations
 
 import itertools
-import logging
 import math
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peakwise.session import checkpoint
-
-log = logging.getLogger(__name__)
-
 K = "series_id"
 COORDS = ["dow", "month", "is_weekend", "hour"]
 EPS = 1.5
@@ -47,99 +38,60 @@ def neighbour_offsets(eps: float = EPS, dims: int = 4) -> list[tuple[int, ...]]:
     return [o for o in itertools.product(rng, repeat=dims) if sum(x * x for x in o) <= eps * eps + 1e-9]
 
 
-def _pid(prefix: str = "") -> F.Column:
-    c = [F.col(prefix + x) for x in COORDS]
-    return (((c[0] * 13 + c[1]) * 2 + c[2]) * 64 + c[3] + 32).cast("long")
-
-
 def weighted_points(rows: DataFrame) -> DataFrame:
     """Distinct points per series with their row count and first date."""
-    return rows.groupBy(K, *COORDS).agg(
-        F.count(F.lit(1)).alias("n"), F.min("date").alias("first_date")
-    ).withColumn("pid", _pid())
-
-
-def neighbour_pairs(points: DataFrame, eps: float = EPS) -> DataFrame:
-    """(series, pid, nid, n of the neighbour) for every point pair within eps,
-    each point paired with itself too."""
-    offs = F.array(*[F.array(*[F.lit(v) for v in o]) for o in neighbour_offsets(eps)])
-    shifted = points.select(K, "pid", F.explode(offs).alias("_o"), *COORDS).select(
-        K, "pid", *[(F.col(c) + F.col("_o")[i]).alias(c) for i, c in enumerate(COORDS)]
-    )
-    other = points.select(K, *COORDS, F.col("pid").alias("nid"), F.col("n").alias("nn"))
-    return shifted.join(other, [K, *COORDS], "inner").select(K, "pid", "nid", "nn")
-
-
-def core_points(points: DataFrame, pairs: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
-    dens = pairs.groupBy(K, "pid").agg(F.sum("nn").alias("_density"))
-    return points.join(dens, [K, "pid"], "inner").withColumn(
-        "is_core", F.col("_density") >= min_samples
-    )
-
-
-def noise_points(rows: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
-    """Points with no core point within eps (themselves included)."""
-    pts = weighted_points(rows)
-    pairs = neighbour_pairs(pts, eps)
-    cores = core_points(pts, pairs, min_samples).filter("is_core").select(K, F.col("pid").alias("nid"))
-    near_core = pairs.join(cores, [K, "nid"], "left_semi").select(K, "pid").distinct()
-    return pts.join(near_core, [K, "pid"], "left_anti").select(K, *COORDS)
-
-
-def components(core_edges: DataFrame, cores: DataFrame, checkpoint_every: int = 4, max_rounds: int = 10_000) -> DataFrame:
-    """Smallest reachable pid per core point over core-to-core edges."""
-    labels = cores.select(K, "pid", F.col("pid").alias("label"))
-    previous = None
-    for i in range(max_rounds):
-        offered = core_edges.join(labels.select(K, F.col("pid").alias("nid"), F.col("label").alias("nl")), [K, "nid"])
-        best = offered.groupBy(K, "pid").agg(F.min("nl").alias("_best"))
-        new = labels.join(best, [K, "pid"], "left").select(
-            K, "pid", F.least("label", F.coalesce("_best", "label")).alias("label"), F.col("label").alias("_old")
-        )
-        new = checkpoint(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        changed = new.filter(F.col("label") != F.col("_old")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        labels = new.select(K, "pid", "label")
-        if changed == 0:
-            log.info("components converged after %d rounds", i + 1)
-            return labels
-    raise RuntimeError("label propagation did not converge")
+    return rows.groupBy(K, *COORDS).agg(F.count(F.lit(1)).alias("n"), F.min("date").alias("first_date"))
+
+
+def neighbour_edges(points: np.ndarray, eps: float) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of the points within ``eps``, each point with itself too."""
+    code = lambda p: ((p[:, 0] * 64 + p[:, 1]) * 64 + p[:, 2]) * 64 + p[:, 3]
+    points = points.astype(np.int64) + 8  # no carry between the coordinates when shifted
+    codes = code(points)
+    order = codes.argsort()
+    sources, targets = [], []
+    for offset in neighbour_offsets(eps, points.shape[1]):
+        wanted = code(points + np.array(offset))
+        at = order[np.minimum(np.searchsorted(codes, wanted, sorter=order), len(codes) - 1)]
+        hit = codes[at] == wanted
+        sources.append(np.flatnonzero(hit))
+        targets.append(at[hit])
+    return np.concatenate(sources), np.concatenate(targets)
+
+
+def cluster_numbers(points: np.ndarray, days: np.ndarray, first: np.ndarray, eps: float, min_samples: int) -> np.ndarray:
+    """The cluster of each distinct point of one series, -1 for noise."""
+    a, b = neighbour_edges(points, eps)
+    core = np.bincount(a, weights=days[b], minlength=len(points)) >= min_samples
+    label, linked = np.arange(len(points)), core[a] & core[b]
+    while True:
+        lower = label.copy()
+        np.minimum.at(lower, a[linked], label[b[linked]])
+        lower = lower[lower]
+        if (lower == label).all():
+            break
+        label = lower
+    roots = np.unique(label[core])
+    earliest = np.array([first[core & (label == r)].min() for r in roots])
+    number = np.full(len(points), len(points))
+    number[roots[earliest.argsort(kind="stable")]] = np.arange(len(roots))
+    found = np.where(core, number[label], len(points))
+    near = np.full(len(points), len(points))
+    np.minimum.at(near, a[core[b]], found[b[core[b]]])
+    found = np.where(core, found, near)
+    return np.where(found < len(points), found, -1)
 
 
 def cluster_points(rows: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
     """Cluster number per distinct point of each series (-1 for noise)."""
-    pts = weighted_points(rows)
-    pairs = checkpoint(neighbour_pairs(pts, eps))
-    cp = checkpoint(core_points(pts, pairs, min_samples))
-    cores = cp.filter("is_core").select(K, "pid", "first_date")
-    core_ids = cores.select(K, F.col("pid").alias("nid"))
-    core_edges = checkpoint(
-        pairs.join(cores.select(K, "pid"), [K, "pid"], "left_semi")
-        .join(core_ids, [K, "nid"], "left_semi")
-        .filter(F.col("pid") != F.col("nid"))
-        .select(K, "pid", "nid")
-    )
-    labels = components(core_edges, cores)
-    firsts = labels.join(cores, [K, "pid"]).groupBy(K, "label").agg(F.min("first_date").alias("_d"))
-    numbered = firsts.withColumn(
-        "cluster", (F.row_number().over(Window.partitionBy(K).orderBy("_d")) - 1).cast("int")
-    ).select(K, "label", "cluster")
-    core_cluster = labels.join(numbered, [K, "label"]).select(K, "pid", "cluster")
-    border = (
-        pairs.join(core_cluster.select(K, F.col("pid").alias("nid"), F.col("cluster").alias("nc")), [K, "nid"])
-        .groupBy(K, "pid").agg(F.min("nc").alias("_bc"))
-    )
-    return (
-        cp.select(K, "pid", "is_core", *COORDS)
-        .join(core_cluster, [K, "pid"], "left")
-        .join(border, [K, "pid"], "left")
-        .select(
-            K, *COORDS,
-            F.when(F.col("is_core"), F.col("cluster")).otherwise(F.coalesce("_bc", F.lit(-1))).cast("int").alias("cluster"),
-        )
-    )
+    points = weighted_points(rows).select(K, *COORDS, "n", F.unix_date("first_date").alias("first_day"))
+
+    def clustered(series: pd.DataFrame) -> pd.DataFrame:
+        numbers = cluster_numbers(series[COORDS].to_numpy(), series["n"].to_numpy(), series["first_day"].to_numpy(), eps, min_samples)
+        return series[[K, *COORDS]].assign(cluster=numbers)
+
+    kinds = dict(points.dtypes)
+    return points.groupBy(K).applyInPandas(clustered, ", ".join(f"{c} {kinds[c]}" for c in (K, *COORDS)) + ", cluster int")
 
 
 def dbscan(rows: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
@@ -148,9 +100,3 @@ def dbscan(rows: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) ->
     return rows.select(K, "date", *COORDS).join(labels, [K, *COORDS], "inner").select(
         K, "date", "cluster", (F.col("cluster") == -1).cast("int").alias("is_anomaly")
     )
-
-
-def density_anomalies(rows: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
-    """Rows that are noise: ``series_id, date, dow, month, is_weekend, hour``."""
-    noise = noise_points(rows, eps, min_samples)
-    return rows.select(K, "date", *COORDS).join(noise, [K, *COORDS], "left_semi")

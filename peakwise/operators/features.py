@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from peakwise.functions.dates import boundary_columns, calendar_columns, weekend_flag
 from peakwise.functions.stats import exact_median, round_half_even
 from peakwise.functions.text import normalise_code
-from peakwise.session import broadcast_if_small
 
 K = "series_id"
 
@@ -128,8 +127,8 @@ def series_countries(series: DataFrame) -> DataFrame:
 
 def holiday_flag(dense: DataFrame, series: DataFrame, holidays: DataFrame) -> DataFrame:
     """1 on days that are public holidays in the series' registered country."""
-    keys = broadcast_if_small(holiday_keys(holidays).withColumn("_hol", F.lit(1)), 5_000_000)
-    countries = broadcast_if_small(series_countries(series), 5_000_000)
+    keys = holiday_keys(holidays).withColumn("_hol", F.lit(1))
+    countries = series_countries(series)
     return (
         dense.select(K, "date")
         .join(countries, K, "left")
@@ -193,8 +192,8 @@ def build_features(dense: DataFrame, series: DataFrame, holidays: DataFrame) ->
     drift = prior_year_mode_table(monthly_mode(base)).select(
         K, "year", "month", mode_drift_column().alias("historical_mode_diff")
     )
-    keys = broadcast_if_small(holiday_keys(holidays).withColumn("_hol", F.lit(1)), 5_000_000)
-    countries = broadcast_if_small(series_countries(series), 5_000_000)
+    keys = holiday_keys(holidays).withColumn("_hol", F.lit(1))
+    countries = series_countries(series)
     joined = (
         with_cal.join(countries, K, "left")
         .join(keys, ["country", "date"], "left")

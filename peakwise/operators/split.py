@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peakwise.session import broadcast_if_small
 
 K = "series_id"
 DEFAULT_CUTOFF = dt.date(2025, 1, 1)
@@ -38,7 +37,7 @@ def labelled_rows(split: DataFrame) -> DataFrame:
 def drop_rare_classes(labelled: DataFrame, min_count: int = 2) -> DataFrame:
     """Rows whose label occurs at least ``min_count`` times over all series."""
     keep = labelled.groupBy("label").count().filter(F.col("count") >= min_count).select("label")
-    return labelled.join(broadcast_if_small(keep, 10_000), "label", "left_semi")
+    return labelled.join(keep, "label", "left_semi")
 
 
 def chronological_split(rows: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:

@@ -55,8 +55,3 @@ def observations(t: Tables) -> DataFrame:
     return lines.winning_lines(t.peak_lines, t.peak_series).unionByName(
         feed_current(t).select("series_id", "date", "hour")
     )
-
-
-def all_starts(t: Tables) -> DataFrame:
-    """Start dates of every registered series of either feed."""
-    return t.peak_series.filter(F.col("feed").isin("file", "stream")).select("series_id", "start_date")

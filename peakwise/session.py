@@ -15,10 +15,11 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCK = threading.Lock()
-_RUNS: dict[int, str] = {}
-_MATERIALISED: dict[tuple[int, str, str], tuple[str, list[str]]] = {}
+_RUNS: dict[str, str] = {}
+_MATERIALISED: dict[tuple[str, str, str, str], tuple[str, list[str]]] = {}
 
 
 def local_master(spark: SparkSession) -> bool:
@@ -42,8 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
-def _session_key(spark: SparkSession) -> int:
-    return id(spark.sparkContext._jsc)
+def _session_key(spark: SparkSession) -> str:
+    return spark.sparkContext.applicationId
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -66,9 +67,15 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(run_dir(spark), *parts)
 
 
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, never used path for one write."""
-    return output_path(spark, "tmp", f"{name}-{uuid.uuid4().hex[:12]}")
+def inputs_version(spark: SparkSession, root: str) -> str:
+    """Changes when a file under ``root`` is added, removed or rewritten.
+
+    Only names, sizes and times are read, not the files.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+    n, mixed = files.agg(F.count("*"), F.bit_xor("h")).first()
+    return f"{n}-{(mixed or 0) % 2**64:016x}"
 
 
 def materialise(
@@ -79,12 +86,13 @@ def materialise(
     partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Write the stage ``name`` for the input folder ``root`` once per session
-    and read it back; later calls in the same session reuse the written table.
+    and read it back; later calls in the same session reuse the written table
+    as long as the input files stay the same.
 
     Writing cuts the lineage, so later stages start from a Parquet scan and a
     lost executor recomputes only from this table.
     """
-    key = (_session_key(spark), os.path.abspath(root), name)
+    key = (_session_key(spark), root, inputs_version(spark, root), name)
     with _LOCK:
         found = _MATERIALISED.get(key)
     if found is None:
@@ -106,16 +114,3 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (never a local one)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only when the table is proven to hold at most
-    ``max_rows`` rows; otherwise leave the join to a shuffle.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap.
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

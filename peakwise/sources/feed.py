@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakwise.functions.text import normalise_id
-from peakwise.session import broadcast_if_small
 
 REASONS = ("unknown_series", "missing_date", "missing_hour", "hour_out_of_range", "future_date")
 
@@ -38,9 +37,7 @@ def distinct_messages(obs: DataFrame) -> DataFrame:
 def classify(obs: DataFrame, series: DataFrame) -> DataFrame:
     """Distinct messages with the normalised id and the first failing reason
     (null for rows that pass every rule)."""
-    reg = broadcast_if_small(
-        stream_registry(series).select(F.col("series_id").alias("_sid"), F.lit(True).alias("_known"))
-    )
+    reg = stream_registry(series).select(F.col("series_id").alias("_sid"), F.lit(True).alias("_known"))
     msgs = distinct_messages(obs).withColumn("_sid", normalise_id("series_id"))
     joined = msgs.join(reg, "_sid", "left")
     reason = (

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from peakwise.functions.dates import parse_dayfirst
 from peakwise.functions.text import is_blank, tokens
-from peakwise.session import broadcast_if_small
 
 HOUR_PATTERN = r"^[0-9]{1,2}$"
 REJECT_COLUMNS = ["line_id", "series_id", "source_path", "line_no", "line", "reason"]
@@ -66,9 +65,7 @@ def scan_observations(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame, series: DataFrame) -> DataFrame:
     """Non-blank lines with the first failing reason, null when usable."""
-    reg = broadcast_if_small(
-        file_registry(series).select("series_id", F.lit(True).alias("_known"))
-    )
+    reg = file_registry(series).select("series_id", F.lit(True).alias("_known"))
     df = tokenised(lines).join(reg, "series_id", "left")
     reason = F.when(F.col("_known").isNull(), F.lit("unknown_series")).otherwise(_parse_reason(df))
     return df.withColumn("reason", reason)

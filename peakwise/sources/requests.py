@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakwise.functions.text import strip_ws
-from peakwise.session import broadcast_if_small
 
 # Full English month names, January first.
 MONTH_NAMES = [
@@ -32,7 +31,7 @@ def parse_forecast_requests(requests: DataFrame, series: DataFrame) -> DataFrame
     an aggregation (map-side combined, so a popular series is no hot task)
     and marked by its unique id.
     """
-    reg = broadcast_if_small(series.select("series_id", F.lit(True).alias("_known")))
+    reg = series.select("series_id", F.lit(True).alias("_known"))
     parsed = requests.withColumn("month", month_number(F.col("month_text"))).join(reg, "series_id", "left")
     status = (
         F.when(F.col("month").isNull(), F.lit("bad_month"))
