@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 #: Pieces hold spaces only at their start and no line ends, so a text can be cut there.
 PART = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
-CACHED_PARTS, CACHED_PAIRS, LONGEST_CACHED = 600_000, 400_000, 40
+CACHED_PARTS, CACHED_PAIRS, LONGEST_CACHED = 300_000, 250_000, 40
 NONE = -1
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakwise.llm.tables import written
+from peakwise.llm.tables import sent_if_small, written
 from peakwise.llm.vocabulary import byte_vocabulary
 from peakwise.llm.words import hash_windows, hash_words
 
@@ -134,8 +134,13 @@ def document_quality(docs: DataFrame, vocabulary_path: str, language: str | None
 
 
 def keep_good_documents(docs: DataFrame, vocabulary_path: str, language: str | None = "lang") -> DataFrame:
-    """The rows of ``docs`` that pass all rules, with their own columns."""
-    text = measures(F.col("text"), vocabulary_path).alias("m")
-    measured = written(docs.select(language_of(docs, language), text), "quality")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), language_of(docs, language), text)
-    return judge(rows, fit_bands(measured)).where("kept").select("row.*")
+    """The rows of ``docs`` that pass all rules, with their own columns.
+
+    Rejected texts are known by a 64-bit hash of text and language, so texts
+    are measured once and don't travel with their measures.
+    """
+    key = F.xxhash64("text", language_of(docs, language)).alias("text_key")
+    measured = written(docs.select(key, language_of(docs, language), measures(F.col("text"), vocabulary_path).alias("m")), "quality")
+    rejected = written(judge(measured, fit_bands(measured)).where("not kept").select("text_key").distinct(), "rejected")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key)
+    return rows.join(sent_if_small(rejected), "text_key", "left_anti").select("row.*")
