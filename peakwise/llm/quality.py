@@ -91,15 +91,16 @@ def fit_bands(measured: DataFrame) -> DataFrame:
     judged = (measured.where(~base_failed(F.col("m")) & F.col("m.chars_per_token").isNotNull())
               .select(F.explode(F.array_distinct(F.array("language", F.lit(EVERY)))).alias("language"), *[f"m.{c}" for c in MEASURES]))
     middle = lambda c: F.percentile_approx(c, 0.5, 10_000)
-    centres = judged.groupBy("language").agg(F.count("*").alias("documents"), *[middle(c).alias(f"mid_{c}") for c in MEASURES])
-    away = judged.join(centres, "language").select("language", *[F.abs(F.col(c) - F.col(f"mid_{c}")).alias(c) for c in MEASURES])
+    centres = written(judged.groupBy("language").agg(F.count("*").alias("documents"), *[middle(c).alias(f"mid_{c}") for c in MEASURES]), "centres")
+    away = judged.join(sent_if_small(centres), "language").select("language", *[F.abs(F.col(c) - F.col(f"mid_{c}")).alias(c) for c in MEASURES])
     widths = away.groupBy("language").agg(*[middle(c).alias(f"dev_{c}") for c in MEASURES])
     reach = lambda c, least: F.lit(WIDTH) * F.greatest(1.4826 * F.col(f"dev_{c}"), F.lit(least))
-    return (centres.where((F.col("documents") >= MIN_DOCUMENTS) | (F.col("language") == EVERY)).join(widths, "language").select(
+    bands = (centres.where((F.col("documents") >= MIN_DOCUMENTS) | (F.col("language") == EVERY)).join(widths, "language").select(
         "language",
         (F.col("mid_chars_per_token") - reach("chars_per_token", 0.01)).alias("least_chars"),
         (F.col("mid_token_entropy") - reach("token_entropy", 0.05)).alias("least_entropy"),
         (F.col("mid_fallback_share") + reach("fallback_share", 0.01)).alias("most_fallback")))
+    return written(bands, "bands")
 
 
 def judge(measured: DataFrame, bands: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def judge(measured: DataFrame, bands: DataFrame) -> DataFrame:
     band = lambda c: F.coalesce(F.col(f"own_band.{c}"), F.col(f"every_band.{c}"))
     outside = ((F.col("m.chars_per_token") < band("least_chars")) | (F.col("m.token_entropy") < band("least_entropy"))
                | (F.col("m.fallback_share") > band("most_fallback")))
-    return (measured.join(own, "language", "left").join(F.broadcast(every))  # one row
+    return (measured.join(sent_if_small(own), "language", "left").join(F.broadcast(every))  # one row
             .withColumn("base_failed", base_failed(F.col("m")))
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False)))
             .drop("own_band", "every_band"))
