@@ -114,7 +114,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     numbers = found.agg(F.sum(F.size("spans") + 4)).first()[0] or 0
     sent = F.broadcast(found) if numbers <= BROADCAST_NUMBERS else found
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_key"))
+    once = cleaned.asNondeterministic()  # keeps a caller's filter on the result from running it a second time
     same = F.col("row.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("r.text_key") == F.col("f.text_key"))
-    joined = rows.alias("r").join(sent.alias("f"), same, "left").select("row", cleaned(F.col("row.text"), F.col("spans")).alias("new"))
+    joined = rows.alias("r").join(sent.alias("f"), same, "left").select("row", once(F.col("row.text"), F.col("spans")).alias("new"))
     own = [(F.col("new.text") if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "n_removed"]
     return joined.select(*own, "new.n_removed")
