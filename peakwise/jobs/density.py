@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peakwise.jobs import common
@@ -115,3 +115,19 @@ ANOMALY_SHARE_BY_ZONE_SQL = DBSCAN_CLUSTERS_SQL.replace(
 SELECT s.zone, CAST(year(c.date) AS INT) AS year, count(*) AS n_days, CAST(sum(c.is_anomaly) AS BIGINT) AS n_anomalies,
   sum(c.is_anomaly) / count(*) AS anomaly_share
 FROM clusters c JOIN peak_series s USING (series_id) GROUP BY ALL"""
+
+
+def anomaly_hours_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone, the weekday and hour combinations with noise days, ranked by their number."""
+    zones = common.tables(spark, root).peak_series.select(K, "zone")
+    days = dbscan_clusters(spark, root).join(_rows(spark, root).select(K, "date", "dow", "hour"), [K, "date"]).join(zones, K)
+    counts = days.groupBy("zone", "dow", "hour").agg(F.count("*").alias("n_days"), F.sum("is_anomaly").cast("bigint").alias("n_anomalies"))
+    by_number = Window.partitionBy("zone").orderBy(F.desc("n_anomalies"))  # at most 7 x 24 rows
+    return counts.where("n_anomalies > 0").select("*", (F.col("n_anomalies") / F.col("n_days")).alias("anomaly_share"), F.rank().over(by_number).alias("noise_rank"))
+
+
+ANOMALY_HOURS_BY_WEEKDAY_SQL = ANOMALY_SHARE_BY_ZONE_SQL.split("\nSELECT s.zone")[0] + """
+SELECT s.zone, b.dow, b.hour, count(*) AS n_days, CAST(sum(c.is_anomaly) AS BIGINT) AS n_anomalies, avg(c.is_anomaly) AS anomaly_share,
+  CAST(rank() OVER (PARTITION BY s.zone ORDER BY sum(c.is_anomaly) DESC) AS INT) AS noise_rank
+FROM clusters c JOIN build_features b USING (series_id, date) JOIN peak_series s USING (series_id)
+GROUP BY s.zone, b.dow, b.hour HAVING sum(c.is_anomaly) > 0"""

@@ -9,6 +9,7 @@ scores rows never holds the fitting lineage.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 import threading
@@ -44,7 +45,7 @@ def _fitted(spark: SparkSession, root: str, params: boosting.BoostParams | None
         model, losses = boosting.fit(parts.filter(F.col("part").isin("train", "valid")), MODEL_FEATURES, params)
         folder = output_path(spark, "models", uuid.uuid4().hex)
         model_path, loss_path = f"{folder}/peak_hour", f"{folder}/losses"
-        model.save(model_path)
+        model.save(spark, model_path)
         losses.write.mode("errorifexists").parquet(loss_path)
         found = (model_path, loss_path)
         with _LOCK:
@@ -65,7 +66,7 @@ def train_classifier(spark: SparkSession, root: str) -> DataFrame:
     train = training_parts(spark, root).filter(F.col("part") == "train")
     counts = train.groupBy(F.col("label").alias("hour")).agg(F.count(F.lit(1)).alias("train_rows"))
     trees = spark.createDataFrame(
-        [(int(c), int(b.getNumTrees)) for c, b in zip(model.classes, model.boosters)], "hour int, trees int"
+        [(c, model.rounds) for c in model.classes], "hour int, trees int"
     )
     return trees.join(counts, "hour", "left").select(
         "hour", "trees", F.coalesce("train_rows", F.lit(0)).cast("bigint").alias("train_rows"),
@@ -103,7 +104,7 @@ def model_save_load(spark: SparkSession, root: str) -> DataFrame:
     new session; the two hours must agree on every row."""
     model = trained_model(spark, root)
     path = output_path(spark, "models", f"round_trip-{uuid.uuid4().hex}")
-    model.save(path)
+    model.save(spark, path)
     other = spark.newSession()
     reloaded = boosting.PeakHourModel.load(other, path)
     rows = feature_table(spark, root)
@@ -174,15 +175,15 @@ def evaluate_holdout(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def forecast_months(spark: SparkSession, root: str, months: DataFrame, folder: str) -> DataFrame:
+def forecast_months(spark: SparkSession, root: str, months: DataFrame, folder: str, until: dt.date | None = None) -> DataFrame:
     """Recursive model forecasts of every (series_id, year, month) in
     ``months``: ``series_id, year, month, date, predicted_hour``.
 
     Each month's history holds only observations before its first day;
-    months sharing a history are forecast once, and all histories advance
-    together one day per step. ``folder`` keeps the steps for resuming, apart
-    for each combination of input files, model and months, so another run's
-    steps are never taken for this one's.
+    months sharing a history are forecast once. ``folder`` keeps finished days
+    for resuming, apart for each combination of input files, model and months,
+    so another run's days are never taken for this one's. ``until`` stops the
+    run after that day.
     """
     from peakwise.jobs import forecasting
     from peakwise.plans import forecast as fc
@@ -192,33 +193,43 @@ def forecast_months(spark: SparkSession, root: str, months: DataFrame, folder: s
     t = common.tables(spark, root)
     keyed = forecasting.keyed_targets(spark, root, months)
     history = common.write_table(fc.histories(common.observations(spark, root), keyed), spark, "forecast_history")
-    state = recursive.initial_state(history, keyed, t.peak_series)
-    drift = recursive.mode_drift_lookup(history, keyed)
+    days = common.write_table(recursive.horizon(history, keyed, t.peak_series, holiday_dates(t.holiday_calendar)), spark, "forecast_days")
     model = trained_model(spark, root)
     asked = months.agg(F.count("*"), F.bit_xor(F.xxhash64(K, "year", "month"))).first()
-    run = [inputs_version(spark, root), model.classes, model.features, model.best_round, model.rounds, model.params, list(asked)]
-    steps = f"{folder}/{hashlib.sha256(json.dumps(run, sort_keys=True).encode()).hexdigest()[:16]}"
-    out = recursive.run(spark, model, state, drift, holiday_dates(t.holiday_calendar), steps)
+    run = json.dumps([inputs_version(spark, root), model.digest(), list(asked)])
+    saved = f"{folder}/{hashlib.sha256(run.encode()).hexdigest()[:16]}"
+    out = recursive.run(spark, model, history, days, saved, until)
     return out.join(keyed.select(*recursive.HKEYS, "year", "month", "first_day", "last_day"), recursive.HKEYS).filter(
         F.col("date").between(F.col("first_day"), F.col("last_day"))
     ).select(K, "year", "month", "date", "predicted_hour")
 
 
 def recursive_forecast(
-    spark: SparkSession, root: str, year: int = 2025, month: int = 8, folder: str | None = None
+    spark: SparkSession, root: str, year: int = 2025, month: int = 8, folder: str | None = None, until: dt.date | None = None
 ) -> DataFrame:
     """Every day of (year, month) forecast day by day with the trained model,
     each prediction fed back as history for the next day.
 
-    ``folder`` keeps the per-day steps; running again with the same folder
-    resumes after the last completed day.
+    ``folder`` keeps finished days; running again with the same folder
+    resumes after the last of them. ``until`` stops the run after that day.
     """
     from peakwise.jobs import forecasting
     from peakwise.plans import forecast as fc
 
     months = fc.calendar_months(forecasting.registry(spark, root), year, month)
     steps = folder or output_path(spark, "forecasts", f"recursive_{year}_{month:02d}")
-    return forecast_months(spark, root, months, steps).select(K, "date", "predicted_hour")
+    return forecast_months(spark, root, months, steps, until).select(K, "date", "predicted_hour")
+
+
+def recursive_forecast_backfill(spark: SparkSession, root: str, year: int = 2025, month: int = 8, day: int = 15) -> DataFrame:
+    """A month forecast that stops after ``day`` and is resumed from its saved
+    days, beside the hours of a run without a stop."""
+    stop, folder = dt.date(year, month, day), output_path(spark, "forecasts", f"stopped-{uuid.uuid4().hex}")
+    recursive_forecast(spark, root, year, month, folder, until=stop)
+    resumed = recursive_forecast(spark, root, year, month, folder)
+    whole = recursive_forecast(spark, root, year, month, output_path(spark, "forecasts", f"whole-{uuid.uuid4().hex}"))
+    return resumed.join(whole.withColumnRenamed("predicted_hour", "uninterrupted_hour"), [K, "date"]).select(
+        K, "date", (F.col("date") > F.lit(stop)).cast("int").alias("is_resumed"), "predicted_hour", "uninterrupted_hour")
 
 
 def requested_months(spark: SparkSession, root: str) -> DataFrame:

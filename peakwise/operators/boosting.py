@@ -1,35 +1,37 @@
-"""Weighted multiclass boosted trees for the peak hour, on MLlib.
-
-MLlib's ``GBTClassifier`` is binary, so the multiclass model is one
-weighted binary booster per hour class (one-vs-rest), fitted in parallel
-threads as separate Spark jobs over one cached training table. A class
-probability is the logistic of twice the booster's margin, as in MLlib;
-probabilities are normalised over the classes and the most probable
-class wins, ties to the smaller hour.
-
-Each booster stops early on its own validation loss (``validationTol``).
-The multiclass validation log loss is then computed for every round r
-(each class using its first min(r, n_c) trees) in one distributed pass,
-and the round of lowest loss is kept for prediction.
-
-Null features (lags of a series' first days) are encoded as -1, since
-tree training rejects NaN.
+"""Weighted multiclass boosted trees for the peak hour.
+
+Each hour class has its own binary booster, and Spark fits the classes side by
+side. Class probabilities are the boosters' logistic outputs, normalised over
+the classes; ties go to the smaller hour.
+
+The multiclass log loss of all validation rows is measured for every round.
+Rounds are doubled until the best one lies well before the last, and the best
+is kept. Only the labelled rows to fit on are bounded (``most_rows``), never
+the rounds, and scoring covers all rows.
+
+A tree is complete: node ``i`` has the children ``2i + 1`` and ``2i + 2``, and
+a node that isn't worth splitting sends every row to the left. All trees of a
+model fit in three arrays, so rows are scored with array operations.
 """
 
 from __future__ import annotations
 
 import json
-import os
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass, field
+from hashlib import sha256
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VECTOR = "_features"
+DEPTH = 4
+INNER, LEAVES = 2**DEPTH - 1, 2**DEPTH  # 16 leaves, within the limit of 27
+BINS = 64
 PROB_FLOOR = 1e-15
+TREES = "label int, bias double, feature array<int>, threshold array<double>, value array<double>"
 
 
 @dataclass
@@ -37,199 +39,228 @@ class BoostParams:
     """Training settings; the defaults are the tuned settings of the peak-hour model."""
 
     learning_rate: float = 0.1105
+    first_rounds: int = 100
     max_rounds: int = 3000
-    max_depth: int = 4  # at most 16 leaves, within the 27-leaf limit
     min_rows_per_leaf: int = 20
     feature_fraction: float = 0.807
     row_fraction: float = 0.8
     seed: int = 42
-    validation_tol: float = 0.01
-    max_bins: int = 32
-    parallelism: int = 8
+    #: About this many labelled rows are fitted on, chosen by a hash of series and day.
+    most_rows: int = 25_000
 
 
 @dataclass
 class PeakHourModel:
-    """One boosted binary model per class, the kept round and the feature list."""
+    """The trees of all classes: ``feature`` and ``threshold`` have the shape
+    (classes, rounds, inner nodes), ``value`` (classes, rounds, leaves)."""
 
     classes: list[int]
     features: list[str]
-    boosters: list[GBTClassificationModel]
+    bias: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
     best_round: int
     params: dict = field(default_factory=dict)
 
     @property
     def rounds(self) -> int:
-        return max(b.getNumTrees for b in self.boosters)
-
-    def assemble(self, df: DataFrame) -> DataFrame:
-        return assemble(df, self.features)
-
-    def margins(self, df: DataFrame, rounds: int | None = None) -> DataFrame:
-        """Adds ``_ms``, the array of class margins after ``rounds`` rounds
-        (each class using at most its own number of trees)."""
-        r = self.best_round if rounds is None else rounds
-        out = self.assemble(df)
-        names = []
-        for ci, b in enumerate(self.boosters):
-            n = min(r, b.getNumTrees)
-            name = f"_m{ci}"
-            if n == b.getNumTrees:
-                raw = f"_raw{ci}"
-                out = b.setFeaturesCol(VECTOR).setRawPredictionCol(raw).setProbabilityCol(f"_pr{ci}").setPredictionCol(
-                    f"_pd{ci}"
-                ).transform(out)
-                out = out.withColumn(name, _vec(raw)[1]).drop(raw, f"_pr{ci}", f"_pd{ci}")
-            else:
-                out, terms = _tree_terms(out, b, n, ci)
-                out = out.withColumn(name, sum(terms[1:], terms[0]))
-                out = out.drop(*[f"_t{ci}_{t}" for t in range(n)])
-            names.append(name)
-        return out.withColumn("_ms", F.array(*[F.col(n) for n in names])).drop(VECTOR, *names)
+        return self.value.shape[1]
+
+    def digest(self) -> str:
+        """Tells models apart."""
+        parts = [self.bias, self.feature, self.threshold, self.value]
+        return sha256(b"".join(a.tobytes() for a in parts) + f"{self.classes} {self.features} {self.best_round}".encode()).hexdigest()
+
+    def first(self, rounds: int) -> "PeakHourModel":
+        """The model after its first ``rounds`` rounds."""
+        cut = [np.ascontiguousarray(a[:, :rounds]) for a in (self.feature, self.threshold, self.value)]
+        return PeakHourModel(self.classes, self.features, self.bias, *cut, min(rounds, self.best_round), self.params)
+
+    def outputs(self, x: np.ndarray) -> np.ndarray:
+        """What each tree adds to each row of ``x``: (rows, classes, rounds)."""
+        tree = np.arange(len(self.classes) * self.rounds)
+        at = np.zeros((len(x), len(tree)), np.int64)
+        for _ in range(DEPTH):
+            node = tree * INNER + at
+            at = 2 * at + 1 + (np.take_along_axis(x, self.feature.take(node), 1) > self.threshold.take(node))
+        return self.value.take(tree * LEAVES + at - INNER).reshape(len(x), len(self.classes), self.rounds)
+
+    def probabilities(self, x: np.ndarray) -> np.ndarray:
+        """(rows, classes), from all trees of this model."""
+        return normalised(self.bias + self.outputs(x).sum(2))
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Adds ``predicted_hour`` and ``probability`` (of that hour).
-
-        The logistic is monotone, so the most probable class is the one of
-        largest margin (first, hence smallest hour, on ties).
-        """
-        out = self.margins(df)
-        classes = F.array(*[F.lit(c) for c in self.classes])
-        ms = F.col("_ms")
-        top = F.array_max(ms)
-        return out.select(
-            *df.columns,
-            F.element_at(classes, F.array_position(ms, top).cast("int")).alias("predicted_hour"),
-            (_sigmoid2(top) / F.aggregate(ms, F.lit(0.0), lambda acc, m: acc + _sigmoid2(m))).alias("probability"),
-        )
-
-    def save(self, path: str) -> None:
-        """Boosters with MLlib's writer, plus classes, features and round as JSON."""
-        for c, b in zip(self.classes, self.boosters):
-            b.write().save(os.path.join(path, f"class_{c}"))
-        meta = {"classes": self.classes, "features": self.features, "best_round": self.best_round, "params": self.params}
-        _write_text(path, "model.json", json.dumps(meta))
-
-    @classmethod
-    def load(cls, spark, path: str) -> "PeakHourModel":
-        meta = json.loads(_read_text(spark, path, "model.json"))
-        boosters = [GBTClassificationModel.read().session(spark).load(os.path.join(path, f"class_{c}")) for c in meta["classes"]]
-        return cls(meta["classes"], meta["features"], boosters, meta["best_round"], meta.get("params", {}))
-
-
-def _vec(col: str) -> Column:
-    from pyspark.ml.functions import vector_to_array
+        """Adds ``predicted_hour`` and ``probability`` (of that hour)."""
+        model, hours = self.first(self.best_round), np.array(self.classes, np.int32)
 
-    return vector_to_array(F.col(col))
+        @F.arrow_udf("predicted_hour int, probability double")
+        def scored(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            for batch in columns:
+                p = np.concatenate([np.empty((0, len(hours))), *map(model.probabilities, slices(matrix(batch)))])
+                yield pa.StructArray.from_arrays([pa.array(hours[p.argmax(1)]), pa.array(p.max(1))], ["predicted_hour", "probability"])
 
+        return df.select("*", scored(*inputs(self.features)).alias("_scored")).select(*df.columns, "_scored.*")
 
-def _tree_terms(df: DataFrame, booster: GBTClassificationModel, n: int, ci: int) -> tuple[DataFrame, list[Column]]:
-    """Adds the weighted prediction of each of the first ``n`` trees."""
-    weights = booster.treeWeights
-    trees = booster.trees
-    terms = []
-    for t in range(n):
-        name = f"_t{ci}_{t}"
-        df = trees[t].setFeaturesCol(VECTOR).setPredictionCol(name).transform(df)
-        terms.append(F.col(name) * F.lit(float(weights[t])))
-    return df, terms
+    def save(self, spark: SparkSession, path: str) -> None:
+        """One row per class with its trees, and the class and feature lists as JSON."""
+        flat = [[a[i].ravel().tolist() for a in (self.feature, self.threshold, self.value)] for i in range(len(self.classes))]
+        rows = [(c, float(b), *trees) for c, b, trees in zip(self.classes, self.bias, flat)]
+        spark.createDataFrame(rows, TREES).coalesce(1).write.parquet(f"{path}/trees")
+        about = json.dumps({"classes": self.classes, "features": self.features, "best_round": self.best_round, "params": self.params})
+        spark.createDataFrame([(about,)], "value string").coalesce(1).write.text(f"{path}/model")
 
-
-def _sigmoid2(m: Column) -> Column:
-    """Class probability of a binary booster margin, as MLlib defines it."""
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * m))
-
-
-def assemble(df: DataFrame, features: list[str]) -> DataFrame:
-    """Feature vector with nulls encoded as -1."""
-    filled = df.select("*", *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(f"_f_{c}") for c in features])
-    va = VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol=VECTOR, handleInvalid="keep")
-    return va.transform(filled).drop(*[f"_f_{c}" for c in features])
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PeakHourModel":
+        about = json.loads(spark.read.text(f"{path}/model").first()["value"])
+        return from_rows(spark.read.parquet(f"{path}/trees").collect(), about["features"], about["best_round"], about["params"])
+
+
+def from_rows(rows: list, features: list[str], best_round: int, params: dict) -> PeakHourModel:
+    rows = sorted(rows, key=lambda r: r["label"])
+    array = lambda name, kind, width: np.array([r[name] for r in rows], kind).reshape(len(rows), -1, width)
+    return PeakHourModel([r["label"] for r in rows], list(features), np.array([r["bias"] for r in rows]), array("feature", np.int64, INNER),
+                         array("threshold", float, INNER), array("value", float, LEAVES), best_round, params)
+
+
+def normalised(margins: np.ndarray) -> np.ndarray:
+    """Logistic outputs that add up to 1 over the classes (axis 1)."""
+    p = 1 / (1 + np.exp(-margins))
+    return p / p.sum(1, keepdims=True)
+
+
+def inputs(features: list[str]) -> list[Column]:
+    """Feature columns as doubles; nulls (lags of a series' first days) are -1."""
+    return [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in features]
+
+
+def matrix(columns) -> np.ndarray:
+    return np.column_stack([c.to_numpy(zero_copy_only=False) for c in columns])
+
+
+def slices(x: np.ndarray, rows: int = 128) -> list[np.ndarray]:
+    return [x[i:i + rows] for i in range(0, len(x), rows)]
+
+
+def route(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """The leaf of each column of ``bins``."""
+    node, rows = np.zeros(bins.shape[1], np.int64), np.arange(bins.shape[1])
+    for _ in range(DEPTH):
+        node = 2 * node + 1 + (bins[feature[node], rows] > cut[node])
+    return node - INNER
+
+
+def grow_tree(bins: np.ndarray, grad: np.ndarray, hess: np.ndarray, features: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Split feature and highest left bin of each inner node, level by level."""
+    feature, cut = np.zeros(INNER, np.int64), np.full(INNER, BINS - 1)
+    node, rows = np.zeros(bins.shape[1], np.int64), np.arange(bins.shape[1])
+    for depth in range(DEPTH):
+        width = 2**depth
+        level = slice(width - 1, 2 * width - 1)
+        cells = [(node - width + 1) * BINS + bins[f] for f in features]
+        sums = np.array([[np.bincount(c, w, width * BINS).reshape(width, BINS) for c in cells] for w in (grad, hess, None)])
+        left = sums.cumsum(3)
+        every = left[..., -1:]
+        right = every - left
+        gain = sum(s * g[0]**2 / (g[1] + 1) for s, g in ((1, left), (1, right), (-1, every)))
+        gain[(left[2] < least) | (right[2] < least)] = 0
+        gain = gain.transpose(1, 0, 2).reshape(width, -1)
+        best = gain.argmax(1)
+        worth = gain.max(1) > 1e-9
+        feature[level], cut[level] = np.where(worth, features[best // BINS], 0), np.where(worth, best % BINS, BINS - 1)
+        node = 2 * node + 1 + (bins[feature[node], rows] > cut[node])
+    return feature, cut
+
+
+def boost(sample: dict, label: int, known: tuple | None, rounds: int, p: BoostParams) -> tuple:
+    """A class's row of ``TREES`` with ``rounds`` rounds, going on from the ``known`` ones."""
+    bins, edges, weight = sample["bins"], sample["edges"], sample["weight"]
+    y = (sample["label"] == label).astype(float)
+    share = np.clip((weight * y).sum() / weight.sum(), 1e-6, 1 - 1e-6)
+    bias = float(np.log(share / (1 - share)))
+    margin = np.full(len(y), bias)
+    trees = [] if known is None else list(zip(*known))
+    for feature, threshold, value in trees:
+        cut = np.array([BINS - 1 if np.isinf(t) else np.searchsorted(edges[f], t) for f, t in zip(feature, threshold)])
+        margin += value[route(bins, feature, cut)]
+    for r in range(len(trees), rounds):
+        rng = np.random.default_rng([p.seed, label, r])
+        prob = 1 / (1 + np.exp(-margin))
+        grad, hess = weight * (prob - y), weight * prob * (1 - prob)
+        rows = np.flatnonzero(rng.random(len(y)) < p.row_fraction)
+        features = np.sort(rng.permutation(len(bins))[:max(1, round(p.feature_fraction * len(bins)))])
+        feature, cut = grow_tree(bins[:, rows], grad[rows], hess[rows], features, p.min_rows_per_leaf)
+        leaf = route(bins, feature, cut)
+        picked = leaf[rows]
+        value = -p.learning_rate * np.bincount(picked, grad[rows], LEAVES) / (np.bincount(picked, hess[rows], LEAVES) + 1)
+        margin += value[leaf]
+        trees.append((feature, np.array([edges[f][c] if c < len(edges[f]) else np.inf for f, c in zip(feature, cut)]), value))
+    return label, bias, *[np.concatenate(a) for a in zip(*trees)]
+
+
+def labelled_sample(train: DataFrame, features: list[str], p: BoostParams) -> dict:
+    """The rows to fit on, with each feature in at most ``BINS`` bins."""
+    share = min(1.0, p.most_rows / max(1, train.count()))
+    place = F.xxhash64("series_id", "date")
+    rows = train.where(F.pmod(place, F.lit(1_000_000)) < share * 1_000_000).select(
+        place.alias("_place"), F.col("label").alias("_label"), F.coalesce(F.col("weight").cast("double"), F.lit(1.0)).alias("_weight"), *inputs(features)).toArrow()
+    rows = rows.sort_by("_place")
+    x = matrix(rows.select(features).columns)
+    edges = [np.unique(c) if len(np.unique(c)) < BINS else np.unique(np.quantile(c, np.linspace(0, 1, BINS), method="lower")[1:]) for c in x.T]
+    return {"bins": np.array([np.searchsorted(e, c) for e, c in zip(edges, x.T)], np.uint8), "edges": edges,
+            "label": rows["_label"].to_numpy(), "weight": rows["_weight"].to_numpy()}
 
 
 def fit(rows: DataFrame, features: list[str], params: BoostParams | None = None) -> tuple[PeakHourModel, DataFrame]:
-    """Fit the per-class boosters on ``rows`` (``label``, ``weight``, ``part``
-    and the features) and choose the round of lowest validation log loss.
+    """Fit on the 'train' rows of ``rows`` (``series_id``, ``date``, ``label``,
+    ``weight``, ``part`` and the features) and keep the round of lowest log
+    loss on the 'valid' rows.
 
-    Returns the model and the per-round loss table (``round, logloss``).
+    Returns the model and the loss of each round (``round, logloss``).
     """
-    p = params or BoostParams()
-    data = assemble(
-        rows.select(
-            "label", *features,
-            F.coalesce(F.col("weight"), F.lit(1.0)).alias("weight"),
-            (F.col("part") == "valid").alias("_is_valid"),
-        ),
-        features,
-    ).select("label", "weight", "_is_valid", VECTOR).cache()
-    classes = sorted(r["label"] for r in data.filter(~F.col("_is_valid")).select("label").distinct().collect())
+    p, spark = params or BoostParams(), rows.sparkSession
+    train, valid = (rows.where(F.col("part") == part) for part in ("train", "valid"))
+    classes = sorted(r["label"] for r in train.select("label").distinct().collect())
     if not classes:
         raise ValueError("no training rows to fit")
-
-    def fit_class(c: int) -> GBTClassificationModel:
-        gbt = GBTClassifier(
-            featuresCol=VECTOR, labelCol="_y", weightCol="weight",
-            maxIter=p.max_rounds, stepSize=p.learning_rate, maxDepth=p.max_depth,
-            minInstancesPerNode=p.min_rows_per_leaf, featureSubsetStrategy=str(p.feature_fraction),
-            subsamplingRate=p.row_fraction, seed=p.seed, validationIndicatorCol="_is_valid",
-            validationTol=p.validation_tol, maxBins=p.max_bins, lossType="logistic",
-        )
-        return gbt.fit(data.withColumn("_y", (F.col("label") == c).cast("double")))
-
-    with ThreadPoolExecutor(max_workers=max(1, min(p.parallelism, len(classes)))) as pool:
-        boosters = list(pool.map(fit_class, classes))
-    model = PeakHourModel(classes, list(features), boosters, best_round=max(b.getNumTrees for b in boosters),
-                          params=p.__dict__.copy())
-    losses = round_losses(model, rows.filter(F.col("part") == "valid"))
-    best = losses.orderBy("logloss", "round").first()
-    if best is not None:
-        model.best_round = int(best["round"])
-    data.unpersist()
+    sample = spark.sparkContext.broadcast(labelled_sample(train, features, p))
+    model, rounds = None, min(p.first_rounds, p.max_rounds)
+    while True:
+        known = {} if model is None else {c: (model.feature[i], model.threshold[i], model.value[i]) for i, c in enumerate(classes)}
+
+        def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for i in batch["id"]:
+                    yield pd.DataFrame([boost(sample.value, classes[i], known.get(classes[i]), rounds, p)], columns=["label", "bias", "feature", "threshold", "value"])
+
+        trees = spark.range(0, len(classes), 1, len(classes)).mapInPandas(fitted, TREES).collect()
+        model = from_rows(trees, features, rounds, asdict(p))
+        losses = round_losses(model, valid)
+        best = min(losses.collect(), key=lambda r: (r["logloss"], r["round"]), default=None)  # one row per round
+        if best is None or best["round"] <= 0.8 * rounds or rounds == p.max_rounds:
+            break
+        rounds = min(2 * rounds, p.max_rounds)
+    sample.unpersist()
+    model.best_round = rounds if best is None else best["round"]
     return model, losses
 
 
 def round_losses(model: PeakHourModel, valid: DataFrame) -> DataFrame:
-    """Mean multiclass log loss of ``valid`` rows for every round 1..R.
-
-    Per class, the weighted tree outputs are turned into prefix sums (the
-    margin after each round) with a higher-order ``aggregate``; the loss of
-    every round is then an array per row, averaged by position.
-    """
-    out = model.assemble(valid.select("label", *model.features))
-    rounds = model.rounds
-    prefix_cols = []
-    for ci, b in enumerate(model.boosters):
-        out, terms = _tree_terms(out, b, b.getNumTrees, ci)
-        arr = F.array(*terms)
-        prefix = F.aggregate(
-            arr, F.array().cast("array<double>"),
-            lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) + x)),
-        )
-        out = out.withColumn(f"_pre{ci}", prefix).drop(*[f"_t{ci}_{t}" for t in range(b.getNumTrees)])
-        prefix_cols.append((f"_pre{ci}", b.getNumTrees))
-    pre = out.select("label", F.array(*[F.col(name) for name, _ in prefix_cols]).alias("_pre")).cache()
-    counts = [n for _, n in prefix_cols]
-    classes = F.array(*[F.lit(c) for c in model.classes])
-    idx = F.array_position(classes, F.col("label")).cast("int")
-
-    def loss_at(r: Column) -> Column:
-        ms = F.array(*[F.element_at(F.col("_pre")[i], F.least(r, F.lit(n))) for i, n in enumerate(counts)])
-        total = F.aggregate(ms, F.lit(0.0), lambda acc, m: acc + _sigmoid2(m))
-        p_true = F.when(idx > 0, _sigmoid2(F.element_at(ms, F.greatest(idx, F.lit(1)))) / total).otherwise(F.lit(0.0))
-        return -F.log(F.greatest(p_true, F.lit(PROB_FLOOR)))
-
-    per_row = pre.select(F.transform(F.sequence(F.lit(1), F.lit(rounds)), loss_at).alias("_l"))
-    return per_row.select(F.posexplode("_l").alias("_pos", "_loss")).groupBy("_pos").agg(
-        F.avg("_loss").alias("logloss")
-    ).select((F.col("_pos") + 1).cast("int").alias("round"), "logloss")
-
-
-def _write_text(path: str, name: str, text: str) -> None:
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(os.path.join(path, name))
-
-
-def _read_text(spark, path: str, name: str) -> str:
-    return "\n".join(r["value"] for r in spark.read.text(os.path.join(path, name)).collect())
+    """Mean multiclass log loss of the ``valid`` rows after every round."""
+    classes = np.array(model.classes)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(model.rounds), 0
+        for batch in batches:
+            labels = batch["_label"].to_numpy()
+            for x, own in zip(slices(matrix(batch.columns[1:])), slices(labels)):
+                p = normalised(model.bias[:, None] + model.outputs(x).cumsum(2))
+                at = np.searchsorted(classes, own).clip(max=len(classes) - 1)
+                true = np.where((classes[at] == own)[:, None], p[np.arange(len(own)), at], 0)
+                total -= np.log(np.maximum(true, PROB_FLOOR)).sum(0)
+                n += len(own)
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(1, model.rounds + 1, dtype=np.int32)), pa.array(total), pa.array(np.full(model.rounds, n))], ["round", "loss", "n"])
+
+    parts = valid.select(F.col("label").alias("_label"), *inputs(model.features)).mapInArrow(summed, "round int, loss double, n bigint")
+    return valid.sparkSession.createDataFrame(parts.groupBy("round").agg((F.sum("loss") / F.sum("n")).alias("logloss")).collect(), "round int, logloss double")
