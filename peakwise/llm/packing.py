@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peakwise.llm.batches import freeing
 from peakwise.llm.tables import written
 from peakwise.llm.vocabulary import byte_vocabulary
 
@@ -42,7 +43,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: i
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = byte_vocabulary(vocabulary_path)
         last = np.array([end_id], np.uint32)
-        for batch in batches:
+        for batch in freeing(batches):
             rows, of = [], []
             for i, text in enumerate(batch["text"]):
                 ids = np.concatenate([vocabulary.encode(text.as_py() or ""), last]).astype("<u4")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peakwise.llm.batches import freeing
 from peakwise.llm.tables import sent_if_small, written
 from peakwise.llm.vocabulary import byte_vocabulary
 from peakwise.llm.words import hash_windows, hash_words
@@ -68,7 +69,7 @@ def measures(text: Column, vocabulary_path: str) -> Column:
     @F.arrow_udf(MEASURED)
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = byte_vocabulary(vocabulary_path)
-        for texts in batches:
+        for texts in freeing(batches):
             columns = list(zip(*(measure(t.as_py(), vocabulary) for t in texts))) or [()] * 8
             kinds = [pa.int64()] * len(COUNTS) + [pa.float64()] * len(MEASURES)
             yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], COUNTS + MEASURES)

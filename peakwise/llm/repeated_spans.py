@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from peakwise.llm.batches import freeing
 from peakwise.llm.tables import written
 from peakwise.llm.words import scatter
 
@@ -68,7 +69,7 @@ def corpus_runs(docs: DataFrame) -> DataFrame:
     """All runs: ``run`` (hash), ``doc_id``, ``text_key`` and ``span``."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in freeing(batches):
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 found = [sentence_runs(text.as_py()) for text in part["text"]]

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from peakwise.llm.batches import freeing
 from peakwise.llm.components import components
 from peakwise.llm.tables import sent_if_small, written
 from peakwise.llm.words import shingles
@@ -62,7 +63,7 @@ def measured_sets(docs: DataFrame) -> DataFrame:
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits, ids = np.zeros(COUNTERS, np.int64), None
         names = ["doc_id", "set_id", "n", *SKETCH_COLUMNS, "bits", "counter", "hits"]
-        for batch in batches:
+        for batch in freeing(batches):
             ids = batch["doc_id"]
             sets = [shingles(text.as_py(), WORDS) for text in batch["text"]]
             for grams in sets:
@@ -86,7 +87,7 @@ def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()  # copies within a task are listed once; 8 bytes a document
-        for batch in batches:
+        for batch in freeing(batches):
             grams_out, ids, lengths = [np.empty(0, np.uint64)], [], []
             for text in batch["text"]:
                 grams = shingles(text.as_py(), WORDS)
@@ -109,7 +110,7 @@ def whole_sets(docs: DataFrame) -> DataFrame:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
-        for batch in batches:
+        for batch in freeing(batches):
             for at in range(0, batch.num_rows, 500):
                 sets = {}
                 for text in batch["text"].slice(at, 500):
