@@ -89,13 +89,13 @@ def usable_lines(lines: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
-def winning_lines(lines: DataFrame, series: DataFrame) -> DataFrame:
-    """One observation per (series_id, date): the valid line with the latest
+def latest_lines(usable: DataFrame) -> DataFrame:
+    """One observation per (series_id, date): the line with the latest
     ``received_at``, then the larger ``line_no``."""
     best = F.max(F.struct("received_at", "line_no", "hour")).alias("_best")
-    return (
-        usable_lines(lines, series)
-        .groupBy("series_id", "date")
-        .agg(best)
-        .select("series_id", "date", F.col("_best.hour").alias("hour"))
-    )
+    return usable.groupBy("series_id", "date").agg(best).select("series_id", "date", F.col("_best.hour").alias("hour"))
+
+
+def winning_lines(lines: DataFrame, series: DataFrame) -> DataFrame:
+    """The latest valid line of every day of the registered file series."""
+    return latest_lines(usable_lines(lines, series))
