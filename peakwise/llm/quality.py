@@ -5,11 +5,16 @@ knows. Symbol litter, encoded data and broken characters need more tokens,
 repeat the same ones, or fall back to single bytes of characters. Each
 language gets its own band for these measures, set around the median of all
 of its documents, so a language that the vocabulary fits badly is not punished.
+The measures are judged together, as litter is often a little off in several.
+
+The entropy of a whole text grows with its length, which hides litter in long
+texts. Bands therefore use the mean entropy of stretches of equal length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +29,18 @@ from peakwise.llm.words import hash_windows, hash_words
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-MEASURES = ["chars_per_token", "fallback_share", "token_entropy"]
+MEASURES = ["chars_per_token", "fallback_share", "token_entropy", "local_entropy"]
 MEASURED = ", ".join([f"{c} bigint" for c in COUNTS] + [f"{c} double" for c in MEASURES])
 #: A document needs this many words, and at most this share of them in repeated windows.
 MIN_WORDS, MAX_REPEATED = 50, 0.5
-#: Bands reach so many standard deviations (from the median deviation) beyond the median.
-WIDTH = 6.0
+#: Tokens in each stretch of ``local_entropy``; a text with enough words has as many.
+STRETCH = MIN_WORDS
+#: The judged measures: the direction in which litter lies, and the least standard deviation.
+JUDGED = {"chars_per_token": (-1, 0.01), "local_entropy": (-1, 0.05), "fallback_share": (1, 0.01)}
+#: Bands reach so many standard deviations (from the median deviation) beyond the
+#: median, over all measures together. Of 4 to 10, 7 parted one half of a labelled
+#: sample best; the other half confirmed it.
+WIDTH = 7.0
 #: Languages with fewer judged documents than this use the band of all documents.
 MIN_DOCUMENTS = 200
 EVERY = "*"
@@ -48,6 +59,17 @@ def repeated_words(hashes: np.ndarray, size: int = 3) -> int:
     return int(inside.sum())
 
 
+def local_entropy(ids: np.ndarray) -> float:
+    """Mean entropy of the stretches of ``STRETCH`` tokens; the last one ends with the text."""
+    size = min(STRETCH, len(ids))
+    starts = np.minimum(np.arange(0, len(ids), size), len(ids) - size)
+    stretches = np.sort(ids[starts[:, None] + np.arange(size)], axis=1)
+    ends = np.ones(stretches.shape, bool)
+    ends[:, :-1] = stretches[:, 1:] != stretches[:, :-1]
+    times = np.diff(np.flatnonzero(ends), prepend=-1)
+    return float(np.log2(size) - (times * np.log2(times)).sum() / stretches.size)
+
+
 def measure(text: str | None, vocabulary) -> tuple:
     """The counts and measures of one text, in the order of ``MEASURED``."""
     text = text or ""
@@ -58,9 +80,10 @@ def measure(text: str | None, vocabulary) -> tuple:
     counts = (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
               len(lines) - len(set(lines)), repeated_words(hash_words(words)))
     if not len(ids):
-        return *counts, None, None, None
+        return *counts, None, None, None, None
     share = np.unique(ids, return_counts=True)[1] / len(ids)
-    return *counts, len(text) / len(ids), float(vocabulary.fragments[ids].mean()), float(-(share * np.log2(share)).sum())
+    return (*counts, len(text) / len(ids), float(vocabulary.fragments[ids].mean()), float(-(share * np.log2(share)).sum()),
+            local_entropy(ids))
 
 
 def measures(text: Column, vocabulary_path: str) -> Column:
@@ -70,7 +93,7 @@ def measures(text: Column, vocabulary_path: str) -> Column:
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = byte_vocabulary(vocabulary_path)
         for texts in freeing(batches):
-            columns = list(zip(*(measure(t.as_py(), vocabulary) for t in texts))) or [()] * 8
+            columns = list(zip(*(measure(t.as_py(), vocabulary) for t in texts))) or [()] * len(COUNTS + MEASURES)
             kinds = [pa.int64()] * len(COUNTS) + [pa.float64()] * len(MEASURES)
             yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], COUNTS + MEASURES)
 
@@ -83,35 +106,32 @@ def base_failed(m: Column) -> Column:
 
 
 def fit_bands(measured: DataFrame) -> DataFrame:
-    """Rejection limits per language from all documents that pass the base rules.
+    """Median and reach of each judged measure per language, from all documents that pass the base rules.
 
     ``measured`` has ``language`` and the struct ``m``. The row ``*`` covers
     all languages together. Medians are merged sketches, so no language is
     gathered in one task.
     """
     judged = (measured.where(~base_failed(F.col("m")) & F.col("m.chars_per_token").isNotNull())
-              .select(F.explode(F.array_distinct(F.array("language", F.lit(EVERY)))).alias("language"), *[f"m.{c}" for c in MEASURES]))
+              .select(F.explode(F.array_distinct(F.array("language", F.lit(EVERY)))).alias("language"), *[f"m.{c}" for c in JUDGED]))
     middle = lambda c: F.percentile_approx(c, 0.5, 10_000)
-    centres = written(judged.groupBy("language").agg(F.count("*").alias("documents"), *[middle(c).alias(f"mid_{c}") for c in MEASURES]), "centres")
-    away = judged.join(sent_if_small(centres), "language").select("language", *[F.abs(F.col(c) - F.col(f"mid_{c}")).alias(c) for c in MEASURES])
-    widths = away.groupBy("language").agg(*[middle(c).alias(f"dev_{c}") for c in MEASURES])
+    centres = written(judged.groupBy("language").agg(F.count("*").alias("documents"), *[middle(c).alias(f"mid_{c}") for c in JUDGED]), "centres")
+    away = judged.join(sent_if_small(centres), "language").select("language", *[F.abs(F.col(c) - F.col(f"mid_{c}")).alias(c) for c in JUDGED])
+    widths = away.groupBy("language").agg(*[middle(c).alias(f"dev_{c}") for c in JUDGED])
     reach = lambda c, least: F.lit(WIDTH) * F.greatest(1.4826 * F.col(f"dev_{c}"), F.lit(least))
-    bands = (centres.where((F.col("documents") >= MIN_DOCUMENTS) | (F.col("language") == EVERY)).join(widths, "language").select(
-        "language",
-        (F.col("mid_chars_per_token") - reach("chars_per_token", 0.01)).alias("least_chars"),
-        (F.col("mid_token_entropy") - reach("token_entropy", 0.05)).alias("least_entropy"),
-        (F.col("mid_fallback_share") + reach("fallback_share", 0.01)).alias("most_fallback")))
+    bands = centres.where((F.col("documents") >= MIN_DOCUMENTS) | (F.col("language") == EVERY)).join(widths, "language").select(
+        "language", *[f"mid_{c}" for c in JUDGED], *[reach(c, least).alias(f"reach_{c}") for c, (_, least) in JUDGED.items()])
     return written(bands, "bands")
 
 
 def judge(measured: DataFrame, bands: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept``. Without any band the base rules decide."""
-    limits = ["least_chars", "least_entropy", "most_fallback"]
+    limits = [f"{part}_{c}" for part in ("mid", "reach") for c in JUDGED]
     own = bands.select("language", F.struct(*limits).alias("own_band"))
     every = bands.where(F.col("language") == EVERY).agg(*[F.max(c).alias(c) for c in limits]).select(F.struct(*limits).alias("every_band"))
     band = lambda c: F.coalesce(F.col(f"own_band.{c}"), F.col(f"every_band.{c}"))
-    outside = ((F.col("m.chars_per_token") < band("least_chars")) | (F.col("m.token_entropy") < band("least_entropy"))
-               | (F.col("m.fallback_share") > band("most_fallback")))
+    beyond = lambda c, way: F.greatest(F.lit(0.0), way * (F.col(f"m.{c}") - band(f"mid_{c}")) / band(f"reach_{c}"))
+    outside = reduce(Column.__add__, [F.pow(beyond(c, way), F.lit(2.0)) for c, (way, _) in JUDGED.items()]) > 1
     return (measured.join(sent_if_small(own), "language", "left").join(F.broadcast(every))  # one row
             .withColumn("base_failed", base_failed(F.col("m")))
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False)))
@@ -125,14 +145,14 @@ def language_of(docs: DataFrame, column: str | None) -> Column:
 
 def document_quality(docs: DataFrame, vocabulary_path: str, language: str | None = "lang") -> DataFrame:
     """Counts, measures and verdict of every document: ``doc_id``, the columns
-    of ``MEASURED``, ``base_failed`` and ``kept``.
+    of ``MEASURED`` but ``local_entropy``, ``base_failed`` and ``kept``.
 
     A null text counts as empty; it has no words and fails the base rules. A
     missing or null language uses the band of all documents. Repeated rows are
     judged alike, and other columns are ignored.
     """
     measured = written(docs.select("doc_id", language_of(docs, language), measures(F.col("text"), vocabulary_path).alias("m")), "quality")
-    return judge(measured, fit_bands(measured)).select("doc_id", "m.*", "base_failed", "kept")
+    return judge(measured, fit_bands(measured)).select("doc_id", "m.*", "base_failed", "kept").drop("local_entropy")
 
 
 def keep_good_documents(docs: DataFrame, vocabulary_path: str, language: str | None = "lang") -> DataFrame:
