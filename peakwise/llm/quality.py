@@ -41,9 +41,8 @@ JUDGED = {"chars_per_token": (-1, 0.01), "local_entropy": (-1, 0.05), "fallback_
 #: median, over all measures together. Of 4 to 10, 7 parted one half of a labelled
 #: sample best; the other half confirmed it.
 WIDTH = 7.0
-#: Languages with fewer judged documents than this use the band of all documents.
-MIN_DOCUMENTS = 200
-EVERY = "*"
+#: The median and deviation of n documents are uncertain, so their band reaches 1 + FEW / n times as far.
+FEW = 5
 
 
 def repeated_words(hashes: np.ndarray, size: int = 3) -> int:
@@ -108,34 +107,31 @@ def base_failed(m: Column) -> Column:
 def fit_bands(measured: DataFrame) -> DataFrame:
     """Median and reach of each judged measure per language, from all documents that pass the base rules.
 
-    ``measured`` has ``language`` and the struct ``m``. The row ``*`` covers
-    all languages together. Medians are merged sketches, so no language is
-    gathered in one task.
+    ``measured`` has ``language`` and the struct ``m``. Every language has its
+    own band, however few its documents. Medians are merged sketches, so no
+    language is gathered in one task.
     """
     judged = (measured.where(~base_failed(F.col("m")) & F.col("m.chars_per_token").isNotNull())
-              .select(F.explode(F.array_distinct(F.array("language", F.lit(EVERY)))).alias("language"), *[f"m.{c}" for c in JUDGED]))
+              .select("language", *[f"m.{c}" for c in JUDGED]))
     middle = lambda c: F.percentile_approx(c, 0.5, 10_000)
     centres = written(judged.groupBy("language").agg(F.count("*").alias("documents"), *[middle(c).alias(f"mid_{c}") for c in JUDGED]), "centres")
     away = judged.join(sent_if_small(centres), "language").select("language", *[F.abs(F.col(c) - F.col(f"mid_{c}")).alias(c) for c in JUDGED])
     widths = away.groupBy("language").agg(*[middle(c).alias(f"dev_{c}") for c in JUDGED])
-    reach = lambda c, least: F.lit(WIDTH) * F.greatest(1.4826 * F.col(f"dev_{c}"), F.lit(least))
-    bands = centres.where((F.col("documents") >= MIN_DOCUMENTS) | (F.col("language") == EVERY)).join(widths, "language").select(
+    reach = lambda c, least: WIDTH * (1 + FEW / F.col("documents")) * F.greatest(1.4826 * F.col(f"dev_{c}"), F.lit(least))
+    bands = centres.join(widths, "language").select(
         "language", *[f"mid_{c}" for c in JUDGED], *[reach(c, least).alias(f"reach_{c}") for c, (_, least) in JUDGED.items()])
     return written(bands, "bands")
 
 
 def judge(measured: DataFrame, bands: DataFrame) -> DataFrame:
-    """Add ``base_failed`` and ``kept``. Without any band the base rules decide."""
-    limits = [f"{part}_{c}" for part in ("mid", "reach") for c in JUDGED]
-    own = bands.select("language", F.struct(*limits).alias("own_band"))
-    every = bands.where(F.col("language") == EVERY).agg(*[F.max(c).alias(c) for c in limits]).select(F.struct(*limits).alias("every_band"))
-    band = lambda c: F.coalesce(F.col(f"own_band.{c}"), F.col(f"every_band.{c}"))
-    beyond = lambda c, way: F.greatest(F.lit(0.0), way * (F.col(f"m.{c}") - band(f"mid_{c}")) / band(f"reach_{c}"))
+    """Add ``base_failed`` and ``kept``."""
+    band = bands.select("language", F.struct(*[c for c in bands.columns if c != "language"]).alias("band"))
+    beyond = lambda c, way: F.greatest(F.lit(0.0), way * (F.col(f"m.{c}") - F.col(f"band.mid_{c}")) / F.col(f"band.reach_{c}"))
     outside = reduce(Column.__add__, [F.pow(beyond(c, way), F.lit(2.0)) for c, (way, _) in JUDGED.items()]) > 1
-    return (measured.join(sent_if_small(own), "language", "left").join(F.broadcast(every))  # one row
+    return (measured.join(sent_if_small(band), "language", "left")
             .withColumn("base_failed", base_failed(F.col("m")))
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False)))
-            .drop("own_band", "every_band"))
+            .drop("band"))
 
 
 def language_of(docs: DataFrame, column: str | None) -> Column:
@@ -147,9 +143,9 @@ def document_quality(docs: DataFrame, vocabulary_path: str, language: str | None
     """Counts, measures and verdict of every document: ``doc_id``, the columns
     of ``MEASURED`` but ``local_entropy``, ``base_failed`` and ``kept``.
 
-    A null text counts as empty; it has no words and fails the base rules. A
-    missing or null language uses the band of all documents. Repeated rows are
-    judged alike, and other columns are ignored.
+    A null text counts as empty; it has no words and fails the base rules. Documents
+    without a language share a band of their own. Repeated rows are judged
+    alike, and other columns are ignored.
     """
     measured = written(docs.select("doc_id", language_of(docs, language), measures(F.col("text"), vocabulary_path).alias("m")), "quality")
     return judge(measured, fit_bands(measured)).select("doc_id", "m.*", "base_failed", "kept").drop("local_entropy")
