@@ -25,14 +25,19 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements around text that belongs to the page, not to its article.
 FURNITURE = frozenset("nav aside footer form menu dialog".split())
 ARTICLE = frozenset("article main".split())
-#: Words in class, id or role that mark such parts.
+#: Names in class, id or role that mark such parts.
 FURNITURE_NAMES = frozenset((
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies copyright disqus footer login menu modal nav navbar navigation newsletter notice "
     "pagination pager popup promo promoted related reply replies respond search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe subscription tags toolbar widget").split())
-#: The same for elements that are articles by name, such as a reader's comment.
-NOT_ARTICLES = frozenset("ad ads advert comment comments promo related reply sponsored".split())
+#: The same for elements that are articles by name, such as a reader's comment, and for all articles inside such parts.
+NOT_ARTICLES = frozenset((
+    "ad ads advert adverts advertisement advertising comment comments disqus promo promoted related replies reply respond "
+    "sponsor sponsored").split())
+#: Words that a name may add to these, as in "site-footer"; "has-sidebar" or "content-sidebar" name what holds the part.
+SITE = frozenset("site page main global top".split())
+ADDED = SITE | frozenset("area section block box list item items bar buttons links slot unit post posts articles".split())
 STOP_WORDS = frozenset((
     "a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their they this to was we were what which with you "
     "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach wird bei "
@@ -50,13 +55,19 @@ class Block:
     inside: bool | None
 
 
+def named(names: list[set[str]], words: frozenset[str], added: frozenset[str] = ADDED) -> bool:
+    """Whether a whole name, given as the set of its words, consists of ``words`` and perhaps ``added`` ones."""
+    return any(name & words and name <= words | added for name in names)
+
+
 class PageBlocks(HTMLParser):
     """Cuts a page into blocks of text with their white space collapsed."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool | None]] = []
+        #: Open elements: tag, as ``Block.inside``, and whether an article inside would count as one.
+        self.open: list[tuple[str, bool | None, bool]] = []
         self.parts: list[str] = []
         self.linked = self.unseen = self.links = 0
 
@@ -72,27 +83,30 @@ class PageBlocks(HTMLParser):
             if tag not in INLINE:
                 self.end_block()
             return
+        around, welcome = self.open[-1][1:] if self.open else (None, True)
         if tag in UNSEEN:
             self.unseen += 1
-            self.open.append((tag, self.open[-1][1] if self.open else None))
+            self.open.append((tag, around, welcome))
             return
-        around = self.open[-1][1] if self.open else None
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "a":
-                self.open.append((tag, around))
+                self.open.append((tag, around, welcome))
             return
         self.end_block()
-        names = {k: v or "" for k, v in attrs}
-        words = set(re.split(r"[^a-z]+", " ".join(names.get(k, "") for k in ("class", "id", "role")).lower()))
-        hidden = "hidden" in names or "display:none" in names.get("style", "").replace(" ", "")
-        if tag in ARTICLE and around is not False:
+        given = {k: v or "" for k, v in attrs}
+        split = lambda *keys: [set(re.findall("[a-z]+", name)) for k in keys for name in given.get(k, "").lower().split()]
+        names, roles = split("class", "id", "role"), split("role")
+        hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+        if tag in ARTICLE and welcome:
             around = True
-        page_header = not around and (tag == "header" or "header" in words)
-        other = NOT_ARTICLES if tag in ARTICLE else frozenset() if tag in ("html", "body") else FURNITURE_NAMES
-        if tag in FURNITURE or hidden or page_header or other & words:
+        whole = tag in ("html", "body")
+        other = NOT_ARTICLES if tag in ARTICLE else frozenset() if whole else FURNITURE_NAMES
+        by_markup = tag in FURNITURE or hidden or tag == "header" and not around or named(roles, other)
+        if by_markup or named(names, other) or not around and named(names, frozenset(["header"]), SITE):
             around = False
-        self.open.append((tag, around))
+            welcome = welcome and not by_markup and (whole or not named(names, NOT_ARTICLES))
+        self.open.append((tag, around, welcome))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -106,7 +120,7 @@ class PageBlocks(HTMLParser):
             self.end_block()
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if at is not None:
-            for closed, _ in self.open[at:]:
+            for closed, *_ in self.open[at:]:
                 self.links -= closed == "a"
                 self.unseen -= closed in UNSEEN
             del self.open[at:]
