@@ -25,9 +25,17 @@ BASE = {
     "access": r"AKIA[A-Z0-9]+",
     "hex": r"[0-9a-f](?<![0-9a-f]{2})[0-9a-f]{23,}+",
 }
+#: White space or written-out line ends between the lines of a key.
+_GAP = r"(?:\s|\\[nr])++"
+#: A key's body up to its END line. Without one, its header lines, the lines or
+#: words of base64 after them, and a shorter last line.
+_KEY_BODY = (
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{_GAP}[A-Za-z0-9+/]{{24,}}+={{0,2}}+)++"
+    r"(?:\r?\n[\x20\t]*+[A-Za-z0-9+/]{1,23}+={0,2}+(?![^\r\n]))?+)?+")
 #: Further public formats of keys and tokens.
 MORE = {
-    "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----",
+    "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY,
     "code_host": r"gh[pousr]_[A-Za-z0-9]{36,}",
     "chat": r"xox[abprs]-[A-Za-z0-9-]{20,}",
     "payment": r"sk_live_[A-Za-z0-9]{20,}",
