@@ -1,7 +1,7 @@
 """Passages that repeat across documents, found as runs of consecutive sentences.
 
-From each sentence a run reaches on until it holds enough words. All runs are
-hashed and joined over the whole corpus. The first place of a run, by document
+From each sentence a run reaches on, and another one back, until it holds
+enough words. All runs are hashed and joined over the whole corpus. The first place of a run, by document
 id, keeps its text; the sentences under any later place are removed.
 """
 
@@ -33,8 +33,8 @@ _BACK = pow(_STEP, -1, 2**64)
 def sentence_runs(text: str, least: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first and last sentence of each shortest run with ``least`` words.
 
-    A run starts at each sentence. Others end at each line end, so that a
-    passage of whole lines is covered up to its last sentence.
+    One run starts at each sentence and one ends at each, so that a passage is
+    covered from its first sentence to its last, wherever it stands in a line.
     """
     sentences = SENTENCE.findall(text)
     words = [s.encode().lower().split() for s in sentences]
@@ -43,9 +43,8 @@ def sentence_runs(text: str, least: int = RUN_WORDS) -> tuple[np.ndarray, np.nda
     sums = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, n))])
     first = np.arange(n)
     last = np.searchsorted(sums, sums[:-1] + least) - 1
-    ends = np.array([i for i, s in enumerate(sentences) if s[-1] == "\n" or i == n - 1], np.int64)
-    starts = np.searchsorted(sums, sums[ends + 1] - least, side="right") - 1
-    first, last = np.concatenate([first, starts]), np.concatenate([last, ends])
+    starts = np.searchsorted(sums, sums[1:] - least, side="right") - 1
+    first, last = np.concatenate([first, starts]), np.concatenate([last, np.arange(n)])
     whole = (last < n) & (first >= 0)
     spans = np.unique(first[whole] << 32 | last[whole])
     first, last = spans >> 32, spans & 0xFFFFFFFF

@@ -101,6 +101,14 @@ def test_runs_cover_passages_of_whole_lines():
         assert repeated_spans.without_sentences("Before it.\n" + passage + "And after it there is more.", spans)[0] == "Before it.\nAnd after it there is more."
 
 
+def test_passages_inside_a_line_go_whole(table_of):
+    """The last sentence alone is too short for a run, and more text follows it in its line."""
+    passage = " ".join(f"w{i}" for i in range(30)) + ". " + " ".join(f"v{i}" for i in range(25)) + "."
+    docs = table_of([(i, f"Only {i} begins so. {passage} Only {i} ends so.") for i in (1, 2)])
+    assert {(r.doc_id, r.text, r.n_removed) for r in repeated_spans.remove_repeats(docs).collect()} == {
+        (1, f"Only 1 begins so. {passage} Only 1 ends so.", 0), (2, "Only 2 begins so. Only 2 ends so.", 2)}
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_plan_fills_sequences(seed):
     draw = random.Random(seed)
