@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakwise.llm import nearest, packing, page_text, personal_data, pieces, quality, repeated_spans, secret_scan, sharding, similar_texts
+from peakwise.llm import languages, nearest, packing, page_text, personal_data, pieces, quality, repeated_spans, secret_scan, sharding, similar_texts
 from peakwise.llm.spans import listed, of_kind
 
 SHARDS = 40
@@ -90,3 +90,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without passages that earlier documents hold."""
     return repeated_spans.remove_repeats(table(spark, folder, "documents")).select("doc_id", "text", "n_removed")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    known = languages.learn_languages(docs.where(~held_out))
+    found = languages.label_languages(docs, known)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), F.col("share").alias("score"))
