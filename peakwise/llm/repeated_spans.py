@@ -1,8 +1,9 @@
 """Passages that repeat across documents, found as runs of consecutive sentences.
 
 From each sentence a run reaches on, and another one back, until it holds
-enough words. All runs are hashed and joined over the whole corpus. The first place of a run, by document
-id, keeps its text; the sentences under any later place are removed.
+enough words. All runs are hashed and compared over the whole corpus. The first
+place of a run, by document id, keeps its text; the sentences under any later
+place are removed.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -23,9 +24,9 @@ from peakwise.llm.words import scatter
 #: A sentence ends with its closing marks or line ends. The sentences of a text join to the text.
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+|[^.!?\n]+\Z")
 #: Words that a run must hold, so that common short sentences stay.
-RUN_WORDS = 30
-#: Span and key numbers up to which the table of repeats is sent to all executors (8 bytes each).
-BROADCAST_NUMBERS = 2_000_000
+RUN_WORDS = 20
+#: Documents whose runs are compared before the shuffle.
+CHUNK = 500
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 2**64)
 
@@ -65,34 +66,49 @@ def without_sentences(text: str, spans: list[int]) -> tuple[str, int]:
 
 
 def corpus_runs(docs: DataFrame) -> DataFrame:
-    """All runs: ``run`` (hash), ``doc_id``, ``text_key`` and ``span``."""
+    """All runs, as ``key``, ``later``, ``doc_id``, ``doc_key`` (a hash of id and text) and ``span``.
+
+    Of equal runs in a chunk of documents, only the one at the first place can
+    be the first of the corpus. It has the run's hash as ``key``. The others are ``later`` for
+    certain and have their document's key, so a run that very many documents
+    hold sends few rows to its own task.
+    """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in freeing(batches):
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            batch = batch.sort_by([("doc_id", "ascending"), ("doc_key", "ascending")])  # null ids last, as in the corpus
+            own = batch["doc_key"].to_numpy()
+            batch = batch.filter(pa.array(np.append(True, own[1:] != own[:-1])[:len(own)]))
+            for at in range(0, batch.num_rows, CHUNK):
+                part = batch.slice(at, CHUNK)
                 found = [sentence_runs(text.as_py()) for text in part["text"]]
-                of = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
                 hashes, first, last = map(np.concatenate, zip(*found))
+                of = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+                order = np.argsort(hashes, kind="stable")  # equal runs stay in the order of their places
+                later = np.zeros(len(order), bool)
+                later[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+                documents = part["doc_key"].take(of)
+                key = np.where(later, documents.to_numpy(), hashes.astype(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.astype(np.int64)), part["doc_id"].take(of), part["text_key"].take(of), pa.array(first << 32 | last)],
-                    ["run", "doc_id", "text_key", "span"])
+                    [pa.array(key), pa.array(later), part["doc_id"].take(of), documents, pa.array(first << 32 | last)],
+                    ["key", "later", "doc_id", "doc_key", "span"])
+
+    rows = docs.where(F.length("text") > 0).select("doc_id", "text", document_key())
+    return rows.mapInArrow(runs, f"key bigint, later boolean, doc_id {dict(docs.dtypes)['doc_id']}, doc_key bigint, span bigint")
+
 
-    rows = docs.where(F.length("text") > 0).select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    return rows.mapInArrow(runs, f"run bigint, doc_id {dict(docs.dtypes)['doc_id']}, text_key bigint, span bigint")
+def document_key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("doc_key")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` and the array ``spans`` of each document that repeats earlier passages.
+    """``doc_id``, ``doc_key`` and the array ``spans`` of each document that repeats earlier passages.
 
-    Counting combines rows before the shuffle, and the join may split a run
-    that very many documents hold.
+    Runs are computed and shuffled once, and ranked in the order of their places.
     """
-    runs = corpus_runs(docs)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "span")
-    known = runs.groupBy("run").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").select("run", "origin")
-    later = runs.join(known, "run").where(place != F.col("origin"))
-    return later.groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("spans"))
+    places = Window.partitionBy("later", "key").orderBy(F.col("doc_id").isNull(), "doc_id", "doc_key", "span")
+    later = corpus_runs(docs).withColumn("place", F.rank().over(places)).where("later or place > 1")
+    return later.groupBy("doc_id", "doc_key").agg(F.collect_set("span").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -101,7 +117,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     The document with the smallest id keeps a passage; null ids come last.
     Rows that repeat both id and text count as one document and are treated
-    alike. Null and empty texts stay as they are.
+    alike. Null and empty texts stay as they are. A column ``n_removed`` of
+    ``docs`` is replaced.
     """
 
     @F.arrow_udf("text string, n_removed int")
@@ -111,11 +128,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(gone, pa.int32())], ["text", "n_removed"])
 
     found = written(repeated_spans(docs), "repeats")
-    numbers = found.agg(F.sum(F.size("spans") + 4)).first()[0] or 0
-    sent = F.broadcast(found) if numbers <= BROADCAST_NUMBERS else found
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_key"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), document_key())
     once = cleaned.asNondeterministic()  # keeps a caller's filter on the result from running it a second time
-    same = F.col("row.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("r.text_key") == F.col("f.text_key"))
-    joined = rows.alias("r").join(sent.alias("f"), same, "left").select("row", once(F.col("row.text"), F.col("spans")).alias("new"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("r.doc_key") == F.col("f.doc_key"))
+    # The table of repeats grows with the corpus, so it is never sent to all executors.
+    joined = rows.alias("r").join(found.alias("f").hint("merge"), same, "left").select("row", once(F.col("row.text"), F.col("spans")).alias("new"))
     own = [(F.col("new.text") if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "n_removed"]
     return joined.select(*own, "new.n_removed")
