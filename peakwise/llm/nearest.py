@@ -3,8 +3,9 @@
 Each vector is cut into two halves, and each half is assigned to the nearest of
 K centroids of its own codebook, so the index has K x K cells. A query visits
 the cells in the order of the summed distances of its halves to the cells'
-centroids, which a heap yields without sorting all pairs, until the cells hold
-enough vectors. The vectors found are ranked anew by their exact cosine.
+centroids, which a heap yields without sorting all pairs. It stops at a
+distance beyond which near vectors are rarely found, as measured on a sample. The vectors
+found are ranked anew by their exact cosine.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from peakwise.llm.tables import written
 
-#: Vectors that the codebooks are fitted on, at most.
-FIT_ROWS = 20_000
+#: Vectors that the codebooks are fitted on, at most, and those of them that measure how far to search.
+FIT_ROWS, TRIAL_ROWS = 20_000, 500
 #: Vectors or queries of a row of cells that one group holds; larger rows are split.
 GROUP_ROWS = 5_000
 NO_ID = 2**63 - 1
@@ -63,6 +64,23 @@ class MultiIndex:
         self.k, self.half = k, rows.shape[1] // 2
         self.codebooks = [fit_codebook(half, k) for half in self.halves(rows)]
         self.sizes = np.zeros(k * k, np.int64)
+        self.reach = 0.0
+
+    def measure_reach(self, sample: np.ndarray, near: int, recall: float) -> None:
+        """Set how much farther than its nearest cell a query must look to meet the share ``recall`` of its ``near`` nearest vectors.
+
+        Vectors of the whole table lie closer than those of a sample, so more than this share is met.
+        """
+        rows = unit(sample)
+        trial = rows[:TRIAL_ROWS]
+        scores = trial @ rows.T
+        np.fill_diagonal(scores, -np.inf)
+        best = np.argsort(-scores, axis=1)[:, :min(near, max(1, len(rows) - 1))]
+        far = [distances(h, c) for h, c in zip(self.halves(trial), self.codebooks)]
+        cells = self.cells(rows)[best]
+        own = np.arange(len(trial))[:, None]
+        extra = far[0][own, cells // self.k] + far[1][own, cells % self.k] - (far[0].min(axis=1) + far[1].min(axis=1))[:, None]
+        self.reach = float(np.quantile(extra, recall))
 
     def halves(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return rows[:, :self.half], rows[:, self.half:]
@@ -71,16 +89,17 @@ class MultiIndex:
         first, second = (distances(h, c).argmin(axis=1) for h, c in zip(self.halves(unit(vectors)), self.codebooks))
         return first * self.k + second
 
-    def routes(self, vectors: np.ndarray, enough: float) -> list[list[int]]:
-        """For each vector the non-empty cells to visit, nearest first, until they hold ``enough`` vectors."""
+    def routes(self, vectors: np.ndarray, least: int) -> list[list[int]]:
+        """For each vector the non-empty cells to visit, nearest first: all within reach, and more until they hold ``least`` vectors."""
         far = [distances(h, c) for h, c in zip(self.halves(unit(vectors)), self.codebooks)]
         order = [d.argsort(axis=1) for d in far]
         far = [np.take_along_axis(d, o, axis=1).tolist() for d, o in zip(far, order)]
-        return [self._route(a, b, x.tolist(), y.tolist(), enough) for a, b, x, y in zip(*far, *order)]
+        return [self._route(a, b, x.tolist(), y.tolist(), least) for a, b, x, y in zip(*far, *order)]
 
-    def _route(self, a: list, b: list, first: list, second: list, enough: float) -> list[int]:
+    def _route(self, a: list, b: list, first: list, second: list, least: int) -> list[int]:
         heap, visited, found = [(a[0] + b[0], 0, 0)], [], 0
-        while heap and found < enough:
+        limit = a[0] + b[0] + self.reach
+        while heap and (found < least or heap[0][0] <= limit):
             _, i, j = heappop(heap)
             cell = first[i] * self.k + second[j]
             if self.sizes[cell]:
@@ -131,15 +150,16 @@ def best_of_row(near: int, k: int):
     return ranked
 
 
-def nearest_vectors(rows: DataFrame, is_query: Column, near: int = 5, share: float = 0.5, centroids: int = 24) -> DataFrame:
+def nearest_vectors(rows: DataFrame, is_query: Column, near: int = 5, recall: float = 0.95) -> DataFrame:
     """The ``near`` nearest other rows of each query: ``query_id, rank, vec_id, score``.
 
     ``rows`` has ``vec_id`` and ``embedding``. Equal vectors are searched once,
     so one vector that many rows share costs no more than a rare one. Vectors
     that are null, zero, or hold null or non-finite components take no part,
     nor do those of another length than most. Rows without an id rank last
-    among ties. Queries visit cells that hold ``share`` of all vectors; the more
-    the vectors form clusters, the less it takes for the same recall.
+    among ties. Queries search as far as it takes to meet the share ``recall``
+    of their nearest vectors in a sample; the more the vectors form clusters,
+    the fewer are compared. Fewer than ``near`` rows come back only if there are no more.
     """
     spark = rows.sparkSession
     kept = rows.where(usable(F.col("embedding"))).select(
@@ -153,7 +173,10 @@ def nearest_vectors(rows: DataFrame, is_query: Column, near: int = 5, share: flo
     n = vectors.count()
     sample = vectors.select("vector").sample(min(1.0, 1.2 * FIT_ROWS / n), seed=1).limit(FIT_ROWS).toPandas()["vector"]
     sample = sample if len(sample) else vectors.select("vector").limit(1).toPandas()["vector"]
-    index = MultiIndex(np.stack(sample.to_numpy()), centroids)
+    sample = np.stack(sample.to_numpy())
+    centroids = int(np.clip(2 * n**0.25, 8, 64))  # the cells grow with the square root of the table
+    index = MultiIndex(sample, centroids)
+    index.measure_reach(sample, near, recall)
 
     @F.arrow_udf("int")
     def cell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -167,7 +190,7 @@ def nearest_vectors(rows: DataFrame, is_query: Column, near: int = 5, share: flo
     @F.arrow_udf("array<int>")
     def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(index.routes(matrix(batch), share * n), pa.list_(pa.int32()))
+            yield pa.array(index.routes(matrix(batch), near + 1), pa.list_(pa.int32()))
 
     asked = written(kept.where("asks").select("id", F.xxhash64("vector").alias("query")), "asked")
     queries = vectors.join(asked.select(F.col("query").alias("key")).distinct(), "key", "left_semi")

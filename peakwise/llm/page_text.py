@@ -10,6 +10,7 @@ captions of menus go with the menu.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -21,10 +22,21 @@ from pyspark.sql import DataFrame
 UNSEEN = frozenset("script style noscript template title svg math object iframe select button textarea".split())
 #: Elements that don't end a block; all others do.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements inside which a new block doesn't end a paragraph outside.
+BORDERS = frozenset("td th caption table".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements around text that belongs to the page, not to its article.
 FURNITURE = frozenset("nav aside footer form menu dialog".split())
 ARTICLE = frozenset("article main".split())
+#: Elements that may stand open until the next one of their kind begins, and the elements that keep them apart.
+ENDED_BY_NEXT = {
+    **dict.fromkeys(["li"], (frozenset(["li"]), frozenset("ul ol menu".split()))),
+    **dict.fromkeys(["dt", "dd"], (frozenset(["dt", "dd"]), frozenset(["dl"]))),
+    **dict.fromkeys(["td", "th"], (frozenset(["td", "th"]), frozenset(["tr", "table"]))),
+    "tr": (frozenset(["tr"]), frozenset(["table"])),
+}
+#: Their ids are targets of links, not names of page parts.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Names in class, id or role that mark such parts.
 FURNITURE_NAMES = frozenset((
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
@@ -68,9 +80,31 @@ class PageBlocks(HTMLParser):
         self.blocks: list[Block] = []
         #: Open elements: tag, as ``Block.inside``, and whether an article inside would count as one.
         self.open: list[tuple[str, bool | None, bool]] = []
+        self.tags: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked = self.unseen = self.links = 0
 
+    def begin(self, tag: str, around: bool | None, welcome: bool) -> None:
+        self.open.append((tag, around, welcome))
+        self.tags[tag] += 1
+
+    def end_from(self, at: int) -> None:
+        """Close the open elements from the place ``at`` on."""
+        for closed, *_ in self.open[at:]:
+            self.tags[closed] -= 1
+            self.links -= closed == "a"
+            self.unseen -= closed in UNSEEN
+        del self.open[at:]
+
+    def end_unclosed(self, tag: str) -> None:
+        """A new block ends an open paragraph, and an item, cell or row the one before it."""
+        ends, borders = ENDED_BY_NEXT.get(tag, (frozenset(), frozenset()))
+        for wanted, limits in ((frozenset(["p"]), BORDERS), (ends, borders)):
+            if any(self.tags[w] for w in wanted):
+                at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] in wanted | limits), None)
+                if at is not None and self.open[at][0] in wanted:
+                    self.end_from(at)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             self.blocks.append(Block(text, self.linked, self.open[-1][1] if self.open else None))
@@ -83,20 +117,22 @@ class PageBlocks(HTMLParser):
             if tag not in INLINE:
                 self.end_block()
             return
+        if tag not in UNSEEN and tag not in INLINE:
+            self.end_block()
+            self.end_unclosed(tag)
         around, welcome = self.open[-1][1:] if self.open else (None, True)
         if tag in UNSEEN:
             self.unseen += 1
-            self.open.append((tag, around, welcome))
+            self.begin(tag, around, welcome)
             return
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "a":
-                self.open.append((tag, around, welcome))
+                self.begin(tag, around, welcome)
             return
-        self.end_block()
         given = {k: v or "" for k, v in attrs}
         split = lambda *keys: [set(re.findall("[a-z]+", name)) for k in keys for name in given.get(k, "").lower().split()]
-        names, roles = split("class", "id", "role"), split("role")
+        names, roles = split("class", "role", *([] if tag in HEADINGS else ["id"])), split("role")
         hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
         if tag in ARTICLE and welcome:
             around = True
@@ -106,7 +142,7 @@ class PageBlocks(HTMLParser):
         if by_markup or named(names, other) or not around and named(names, frozenset(["header"]), SITE):
             around = False
             welcome = welcome and not by_markup and (whole or not named(names, NOT_ARTICLES))
-        self.open.append((tag, around, welcome))
+        self.begin(tag, around, welcome)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -118,12 +154,8 @@ class PageBlocks(HTMLParser):
             return
         if tag != "a" and tag not in UNSEEN:
             self.end_block()
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is not None:
-            for closed, *_ in self.open[at:]:
-                self.links -= closed == "a"
-                self.unseen -= closed in UNSEEN
-            del self.open[at:]
+        if self.tags[tag]:
+            self.end_from(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:

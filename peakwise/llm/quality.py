@@ -140,15 +140,16 @@ def language_of(docs: DataFrame, column: str | None) -> Column:
 
 
 def document_quality(docs: DataFrame, vocabulary_path: str, language: str | None = "lang") -> DataFrame:
-    """Counts, measures and verdict of every document: ``doc_id``, the columns
-    of ``MEASURED`` but ``local_entropy``, ``base_failed`` and ``kept``.
+    """Counts, verdict and measures of every document: ``doc_id``, the columns of
+    ``COUNTS``, ``base_failed``, ``kept`` and those of ``MEASURES`` but ``local_entropy``.
 
     A null text counts as empty; it has no words and fails the base rules. Documents
     without a language share a band of their own. Repeated rows are judged
     alike, and other columns are ignored.
     """
     measured = written(docs.select("doc_id", language_of(docs, language), measures(F.col("text"), vocabulary_path).alias("m")), "quality")
-    return judge(measured, fit_bands(measured)).select("doc_id", "m.*", "base_failed", "kept").drop("local_entropy")
+    return judge(measured, fit_bands(measured)).select(
+        "doc_id", *[f"m.{c}" for c in COUNTS], "base_failed", "kept", *[f"m.{c}" for c in MEASURES if c != "local_entropy"])
 
 
 def keep_good_documents(docs: DataFrame, vocabulary_path: str, language: str | None = "lang") -> DataFrame:

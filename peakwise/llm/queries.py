@@ -84,7 +84,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each document under near-duplicate links."""
-    return similar_texts.similar_documents(table(spark, folder, "documents")).drop("set_id")
+    return similar_texts.similar_documents(table(spark, folder, "documents")).drop("doc_key", "group")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from peakwise.llm.batches import freeing
-from peakwise.llm.tables import written
+from peakwise.llm.tables import document_key, written
 from peakwise.llm.words import scatter
 
 #: A sentence ends with its closing marks or line ends. The sentences of a text join to the text.
@@ -97,10 +97,6 @@ def corpus_runs(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(runs, f"key bigint, later boolean, doc_id {dict(docs.dtypes)['doc_id']}, doc_key bigint, span bigint")
 
 
-def document_key() -> Column:
-    return F.xxhash64("doc_id", "text").alias("doc_key")
-
-
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``doc_key`` and the array ``spans`` of each document that repeats earlier passages.
 

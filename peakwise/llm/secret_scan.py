@@ -27,12 +27,12 @@ BASE = {
 }
 #: White space or written-out line ends between the lines of a key.
 _GAP = r"(?:\s|\\[nr])++"
-#: A key's body up to its END line. Without one, its header lines, the lines or
-#: words of base64 after them, and a shorter last line.
+#: A key's body: header lines, lines or words of base64, and a shorter last one
+#: up to the END line. Other text is no part of a key, so a mention of both lines doesn't take what stands between them.
 _KEY_BODY = (
-    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
-    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{_GAP}[A-Za-z0-9+/]{{24,}}+={{0,2}}+)++"
-    r"(?:\r?\n[\x20\t]*+[A-Za-z0-9+/]{1,23}+={0,2}+(?![^\r\n]))?+)?+")
+    rf"(?:{_GAP}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{_GAP}[A-Za-z0-9+/]{{24,}}+={{0,2}}+)*+"
+    rf"(?:(?:{_GAP}[A-Za-z0-9+/]{{1,23}}+={{0,2}}+)?+{_GAP}-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?<=[A-Za-z0-9+/=]{24})\r?\n[\x20\t]*+[A-Za-z0-9+/]{1,23}+={0,2}+(?![^\r\n]))?+")
 #: Further public formats of keys and tokens.
 MORE = {
     "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY,

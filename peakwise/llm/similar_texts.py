@@ -25,7 +25,7 @@ from xxhash import xxh3_64_intdigest
 
 from peakwise.llm.batches import freeing
 from peakwise.llm.components import components
-from peakwise.llm.tables import sent_if_small, written
+from peakwise.llm.tables import document_key, sent_if_small, written
 from peakwise.llm.words import shingles
 
 WORDS = 5
@@ -55,14 +55,14 @@ def long_sketch(grams: np.ndarray) -> np.ndarray:
 
 
 def measured_sets(docs: DataFrame) -> DataFrame:
-    """One row per document with its set's id, size and sketch, and besides,
+    """One row per document with ``doc_key``, its set's id, size and sketch, and besides,
     rows with ``counter`` and ``hits``: how many n-grams each task counted there."""
     key = dict(docs.dtypes)["doc_id"]
-    schema = f"doc_id {key}, set_id bigint, n bigint, " + "".join(f"{c} bigint, " for c in SKETCH_COLUMNS) + "bits array<bigint>, counter int, hits bigint"
+    schema = f"doc_id {key}, doc_key bigint, set_id bigint, n bigint, " + "".join(f"{c} bigint, " for c in SKETCH_COLUMNS) + "bits array<bigint>, counter int, hits bigint"
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits, ids = np.zeros(COUNTERS, np.int64), None
-        names = ["doc_id", "set_id", "n", *SKETCH_COLUMNS, "bits", "counter", "hits"]
+        names = ["doc_id", "doc_key", "set_id", "n", *SKETCH_COLUMNS, "bits", "counter", "hits"]
         for batch in freeing(batches):
             ids = batch["doc_id"]
             sets = [shingles(text.as_py(), WORDS) for text in batch["text"]]
@@ -71,15 +71,15 @@ def measured_sets(docs: DataFrame) -> DataFrame:
             sketches = np.array([sketch(g, SKETCH) for g in sets]).reshape(-1, SKETCH)
             nothing = pa.nulls(len(sets))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array([set_id(g) if len(g) else None for g in sets], pa.int64()), pa.array(list(map(len, sets)), pa.int64()),
+                [ids, batch["doc_key"], pa.array([set_id(g) if len(g) else None for g in sets], pa.int64()), pa.array(list(map(len, sets)), pa.int64()),
                  *map(pa.array, sketches.T), pa.array([long_sketch(g) for g in sets], pa.list_(pa.int64())), nothing.cast(pa.int32()), nothing.cast(pa.int64())], names)
         if ids is not None:
             at = hits.nonzero()[0]
             nothing = pa.nulls(len(at))
             yield pa.RecordBatch.from_arrays(
-                [nothing.cast(ids.type), *[nothing.cast(pa.int64())] * (2 + SKETCH), nothing.cast(pa.list_(pa.int64())), pa.array(at.astype(np.int32)), pa.array(hits[at])], names)
+                [nothing.cast(ids.type), *[nothing.cast(pa.int64())] * (3 + SKETCH), nothing.cast(pa.list_(pa.int64())), pa.array(at.astype(np.int32)), pa.array(hits[at])], names)
 
-    return docs.select("doc_id", "text").mapInArrow(measured, schema)
+    return docs.select("doc_id", "text", document_key()).mapInArrow(measured, schema)
 
 
 def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -161,6 +161,7 @@ class Links:
     def __init__(self, docs: DataFrame, sets: DataFrame, shared: DataFrame):
         self.docs, self.sets, self.shared = docs, sets, shared
         self.groups = sets.select("set_id", F.col("set_id").alias("group"))
+        self.done = docs.sparkSession.createDataFrame([], "a bigint, b bigint")  # pairs compared so far
 
     def members(self) -> DataFrame:
         """Rows of ``shared`` with their group, of n-grams that still occur in more than one group."""
@@ -177,8 +178,10 @@ class Links:
         return both.where(long_sketches_fit(F.col("set_a"), F.col("set_b"))).drop("set_a", "set_b")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose whole sets are similar, each compared once."""
-        pairs = written(pairs.select("a", "b"), "pairs")
+        """The pairs whose whole sets are similar, each compared once in all passes."""
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = written(pairs.join(self.done, ["a", "b"], "left_anti"), "pairs")
+        self.done = self.done.union(pairs)
         ids = written(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "paired")
         one = self.sets.join(ids, "set_id", "left_semi").select("doc_id").where("doc_id is not null").distinct()
         needed = self.docs.join(sent_if_small(written(one, "needed")), "doc_id", "left_semi").select("text")
@@ -217,7 +220,8 @@ class Links:
 
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by
-    links, its own included) and ``set_id`` for every document.
+    links, its own included), ``doc_key`` (a hash of id and text) and ``group``
+    (the same number for linked documents, null without words) for every document.
 
     Words are lower-cased in A-Z. A text with fewer than five words has its
     whole sequence as one n-gram; a null text or one without words is linked
@@ -241,23 +245,25 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links.connect(links.with_partner(F.col("gram")))
     links.connect(links.remaining())
 
-    grouped = of_docs.join(links.groups, "set_id", "left").select("doc_id", "n", "set_id", F.coalesce("group", "set_id").alias("group"))
-    smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(smallest, "group", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "set_id")
+    grouped = written(of_docs.join(sent_if_small(links.groups), "set_id", "left").select("doc_id", "doc_key", "n", "group"), "grouped")
+    smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("documents"))
+    several = written(smallest.where("documents > 1").drop("documents"), "several")
+    return grouped.join(sent_if_small(several), "group", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "doc_key", "group")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with their own columns, one per group of similar documents.
 
-    The smallest id stays. Documents without an id or without words stay, and
-    of rows that repeat an id that stays, one.
+    The smallest id stays, and a document without an id only if all of its group
+    have none. Documents without words stay. Rows equal in id and text are one document.
     """
     found = written(similar_documents(docs), "similar")
-    named = found.where("doc_id is not null").groupBy("doc_id").agg(
-        F.count("*").alias("n"), F.max(F.col("component_id") == F.col("doc_id")).alias("stays"))
-    other = written(named.where("n > 1 or not stays"), "repeated_or_similar")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id").join(sent_if_small(other), "doc_id", "left")
+    first = F.min_by("doc_key", F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")).alias("doc_key")
+    staying = found.where("group is not null").groupBy("group").agg(first).select("doc_key", F.lit(True).alias("stays"))
+    named = found.where("group is not null").groupBy("doc_key").agg(F.count("*").alias("n")).join(staying, "doc_key", "left")
+    other = written(named.where("n > 1 or stays is null"), "repeated_or_similar")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), document_key()).join(sent_if_small(other), "doc_key", "left")
     once = rows.where("n is null").select("row.*")
-    repeated = rows.where("n > 1 and stays").groupBy("doc_id").agg(F.first("row").alias("row")).select("row.*")
+    repeated = rows.where("n > 1 and stays").groupBy("doc_key").agg(F.first("row").alias("row")).select("row.*")
     return once.union(repeated)

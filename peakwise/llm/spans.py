@@ -6,29 +6,52 @@ A span has ``kind``, ``start`` and ``end`` (in code points, end exclusive) and
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOUND = "array<struct<start:int,end:int,value:string>>"
+#: Matches that are placed one after the other.
+GROUP = 200
 
 
 def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def located(text: Column, pattern: str, values: Column) -> Column:
-    """Where the matches stand: their lengths and those of the text between them, added up."""
-    parts = F.zip_with(F.split(text, pattern, -1), values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+    """Where the matches stand: their lengths and those of the text between them, added up.
+
+    Appending to an array copies it, so matches are placed in groups whose
+    arrays stay short, and the groups are joined at the end.
+    """
+    parts = F.zip_with(F.split(text, pattern, -1), values, lambda gap, value: F.struct(
+        F.length(gap).alias("gap"), F.coalesce(F.length(value), F.lit(0)).alias("size"), value.alias("value")))
+    nothing = F.array().cast(FOUND)
 
     def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["value"]), F.lit(0))
+        start = done["at"] + part["gap"]
+        end = start + part["size"]
         span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
         return F.struct(end.alias("at"), F.when(part["value"].isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(span))).alias("found"))
 
-    nothing = F.array().cast(FOUND)
-    begin = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
-    return F.when(F.size(values) > 0, F.aggregate(parts, begin, add, lambda done: done["found"])).otherwise(nothing)
+    def placed(group: Column, at: Column) -> Column:
+        return F.aggregate(group, F.struct(at.alias("at"), nothing.alias("found")), add, lambda done: done["found"])
+
+    def in_groups(all_parts: Column) -> Column:
+        groups = F.transform(F.sequence(F.lit(0), F.floor((F.size(all_parts) - 1) / GROUP).cast("int")), lambda i: F.slice(all_parts, i * GROUP + 1, GROUP))
+        size = lambda group: F.aggregate(group, F.lit(0), lambda n, part: n + part["gap"] + part["size"])
+        begins = lambda found: F.aggregate(found, F.array(F.lit(0)), lambda begin, group: F.concat(begin, F.array(F.element_at(begin, -1) + size(group))))
+        return let(groups, lambda found: let(begins(found), lambda begin: F.flatten(F.transform(found, lambda group, i: placed(group, F.get(begin, i))))))
+
+    few = placed(parts, F.lit(0))
+    return F.when(F.size(values) == 0, nothing).when(F.size(values) <= GROUP, few).otherwise(let(parts, in_groups))
 
 
 def with_spans(rows: DataFrame, patterns: dict[str, str], wanted: dict[str, Column] | None = None) -> DataFrame:

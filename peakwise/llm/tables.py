@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakwise.session import output_path
@@ -43,3 +43,8 @@ def sent_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
     its row count, read from the file footers, is within the bound; a larger
     one is left to a shuffle join."""
     return F.broadcast(df) if df.count() <= most_rows else df
+
+
+def document_key() -> Column:
+    """Tells documents apart by id and text."""
+    return F.xxhash64("doc_id", "text").alias("doc_key")

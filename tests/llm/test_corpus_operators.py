@@ -66,10 +66,12 @@ def test_similar_documents(documents, table_of, nothing):
 
 
 def test_one_of_each(table_of):
-    docs = table_of([(3, "a b c d e f"), (1, "A b c d e f"), (1, "A b c d e f"), (2, "x y z"), (None, "x y"), (4, None)])
+    docs = table_of([(3, "a b c d e f"), (1, "A b c d e f"), (1, "A b c d e f"), (1, "another text"), (2, "x y z"), (None, "x y"), (None, "X Y"), (None, "x y z"), (4, None)])
     out = similar_texts.one_of_each(docs)
     assert out.columns == docs.columns
-    assert Counter((r.doc_id, r.text) for r in out.collect()) == Counter([(1, "A b c d e f"), (2, "x y z"), (None, "x y"), (4, None)])
+    assert Counter((r.doc_id, r.text) for r in out.collect()) in [
+        Counter([(1, "A b c d e f"), (1, "another text"), (2, "x y z"), (None, unnamed), (4, None)]) for unnamed in ("x y", "X Y")]
+    assert similar_texts.one_of_each(docs.limit(0)).count() == 0
 
 
 def test_components_of_chains(spark):
@@ -194,3 +196,10 @@ def test_nearest_vectors(spark, odd):
     assert hits >= 0.9 * total
     assert [k for k, _ in got[1000]] == [1001, 1002, 1003, 1004, 1005] and not any(k >= 2000 for k in got)
     assert nearest.nearest_vectors(rows.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 7, 20])
+def test_few_vectors_have_as_many_neighbours_as_there_are(spark, n):
+    draw = random.Random(n)
+    rows = spark.createDataFrame([(i, [draw.gauss(0, 1) for _ in range(8)]) for i in range(n)], "vec_id bigint, embedding array<float>")
+    assert nearest.nearest_vectors(rows, F.col("vec_id") == 0).count() == min(5, n - 1)
