@@ -24,11 +24,6 @@ def parse_dayfirst(token: Column | str) -> Column:
     return F.when(t.rlike(DAYFIRST_PATTERN), F.try_to_date(t, "d.M.yyyy"))
 
 
-def dow(d: Column | str) -> Column:
-    """Weekday with Monday = 0 and Sunday = 6."""
-    return F.weekday(_c(d))
-
-
 def calendar_columns(d: Column | str = "date") -> dict[str, Column]:
     """Weekday, month, day of month, year and ISO-8601 week of a date."""
     c = _c(d)

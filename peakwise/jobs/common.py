@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from peakwise.plans import dense
@@ -9,6 +11,9 @@ from peakwise.session import materialise, output_path
 from peakwise.sources.tables import Tables
 
 
+LOGGER = logging.getLogger("peakwise")
+
+
 def tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
@@ -26,6 +31,14 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: lis
     return spark.read.parquet(path).select(*cols)
 
 
+def report(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Publish a small result table of this run: written, logged, and found in the session as the view ``name``."""
+    table = write_table(df, spark, name)
+    table.createOrReplaceTempView(name)
+    LOGGER.info("%s\n%s", name, table.toPandas().to_string(index=False))
+    return table
+
+
 def current_readings(spark: SparkSession, root: str) -> DataFrame:
     return materialise(spark, root, "current_readings", lambda: dense.feed_current(tables(spark, root)))
 

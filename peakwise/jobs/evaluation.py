@@ -149,14 +149,9 @@ def drop_rare_classes(spark: SparkSession, root: str) -> DataFrame:
 def training_parts(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows before the cutoff, rare labels dropped, with ``part``
     and, on 'train' rows, ``weight`` (shared stage)."""
-    def build() -> DataFrame:
-        parts = split.chronological_split(_kept(spark, root))
-        w = split.sample_weights(parts).select(K, "date", "weight")
-        return parts.join(w, [K, "date"], "left")
-
     from peakwise.session import materialise
 
-    return materialise(spark, root, "training_parts", build)
+    return materialise(spark, root, "training_parts", lambda: split.training_parts(feature_table(spark, root)))
 
 
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:

@@ -35,19 +35,23 @@ def _key(spark: SparkSession, root: str) -> tuple[str, str, str]:
     return (spark.sparkContext.applicationId, root, inputs_version(spark, root))
 
 
-def _fitted(spark: SparkSession, root: str, params: boosting.BoostParams | None = None) -> tuple[str, str]:
-    """Paths of the saved model and its per-round validation losses."""
+def fit_and_save(spark: SparkSession, parts: DataFrame, params: boosting.BoostParams | None = None) -> tuple[str, str]:
+    """Fit a model on training ``parts`` and return the paths of the saved model and of its losses per round."""
+    model, losses = boosting.fit(parts.filter(F.col("part").isin("train", "valid")), MODEL_FEATURES, params)
+    folder = output_path(spark, "models", uuid.uuid4().hex)
+    model_path, loss_path = f"{folder}/peak_hour", f"{folder}/losses"
+    model.save(spark, model_path)
+    losses.write.mode("errorifexists").parquet(loss_path)
+    return model_path, loss_path
+
+
+def fitted_model(spark: SparkSession, root: str) -> tuple[str, str]:
+    """The session's fitted model for ``root``, see ``fit_and_save``."""
     key = _key(spark, root)
     with _LOCK:
         found = _MODELS.get(key)
     if found is None:
-        parts = training_parts(spark, root)
-        model, losses = boosting.fit(parts.filter(F.col("part").isin("train", "valid")), MODEL_FEATURES, params)
-        folder = output_path(spark, "models", uuid.uuid4().hex)
-        model_path, loss_path = f"{folder}/peak_hour", f"{folder}/losses"
-        model.save(spark, model_path)
-        losses.write.mode("errorifexists").parquet(loss_path)
-        found = (model_path, loss_path)
+        found = fit_and_save(spark, training_parts(spark, root))
         with _LOCK:
             _MODELS[key] = found
     return found
@@ -55,7 +59,7 @@ def _fitted(spark: SparkSession, root: str, params: boosting.BoostParams | None
 
 def trained_model(spark: SparkSession, root: str) -> boosting.PeakHourModel:
     """The session's model for ``root``, read from its saved folder."""
-    model_path, _ = _fitted(spark, root)
+    model_path, _ = fitted_model(spark, root)
     return boosting.PeakHourModel.load(spark, model_path)
 
 
@@ -76,7 +80,7 @@ def train_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def validation_logloss(spark: SparkSession, root: str) -> DataFrame:
     """The best round of the validation log loss and its value."""
-    _, loss_path = _fitted(spark, root)
+    _, loss_path = fitted_model(spark, root)
     losses = spark.read.parquet(loss_path)
     model = trained_model(spark, root)
     n_valid = training_parts(spark, root).filter(F.col("part") == "valid").count()
@@ -118,8 +122,10 @@ def _scores(pairs: DataFrame) -> dict:
 
 
 def train_and_validate(spark: SparkSession, root: str) -> DataFrame:
-    """Validation scores of the model beside the majority-hour baseline; the
-    validation confusion matrix is written beside the model."""
+    """Validation scores of the model beside the majority-hour baseline.
+
+    The confusion matrix is reported as ``validation_confusion_matrix``.
+    """
     parts = training_parts(spark, root)
     model = trained_model(spark, root)
     valid = parts.filter(F.col("part") == "valid")
@@ -128,7 +134,7 @@ def train_and_validate(spark: SparkSession, root: str) -> DataFrame:
         .select("actual", F.col("predicted_hour").alias("predicted")),
         spark, "validation_pairs",
     )
-    common.write_table(metrics.confusion_matrix(pairs), spark, "validation_confusion_matrix")
+    common.report(metrics.confusion_matrix(pairs), spark, "validation_confusion_matrix")
     s = _scores(pairs)
     maj = split.majority_hour(parts)
     majority = valid.agg(split.hit_rate(valid, "label", maj).alias("m")).first()["m"]
@@ -144,8 +150,11 @@ def train_and_validate(spark: SparkSession, root: str) -> DataFrame:
 
 def evaluate_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Holdout scores (all rows, and observed rows only) beside the
-    majority-hour baseline; the holdout confusion matrix is written too."""
-    model_path, _ = _fitted(spark, root)
+    majority-hour baseline.
+
+    The confusion matrix is reported as ``holdout_confusion_matrix``.
+    """
+    model_path, _ = fitted_model(spark, root)
     if not model_path:
         raise ValueError("no trained model to score the holdout with")
     model = boosting.PeakHourModel.load(spark, model_path)
@@ -157,7 +166,7 @@ def evaluate_holdout(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("hour").alias("actual"), F.col("predicted_hour").alias("predicted"), "is_imputed"),
         spark, "holdout_pairs",
     )
-    common.write_table(metrics.confusion_matrix(scored), spark, "holdout_confusion_matrix")
+    common.report(metrics.confusion_matrix(scored), spark, "holdout_confusion_matrix")
     s = _scores(scored)
     maj = split.majority_hour(training_parts(spark, root))
     extra = scored.agg(
@@ -175,6 +184,21 @@ def evaluate_holdout(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def forecast_histories(
+    spark: SparkSession, root: str, model: boosting.PeakHourModel, history: DataFrame, keyed: DataFrame, folder: str, until: dt.date | None = None
+) -> DataFrame:
+    """Forecast the months of ``keyed`` from their written histories: ``series_id, year, month, date, predicted_hour``."""
+    from peakwise.plans import recursive
+    from peakwise.sources.holidays import holiday_dates
+
+    t = common.tables(spark, root)
+    days = common.write_table(recursive.horizon(history, keyed, t.peak_series, holiday_dates(t.holiday_calendar)), spark, "forecast_days")
+    out = recursive.run(spark, model, history, days, folder, until)
+    return out.join(keyed.select(*recursive.HKEYS, "year", "month", "first_day", "last_day"), recursive.HKEYS).filter(
+        F.col("date").between(F.col("first_day"), F.col("last_day"))
+    ).select(K, "year", "month", "date", "predicted_hour")
+
+
 def forecast_months(spark: SparkSession, root: str, months: DataFrame, folder: str, until: dt.date | None = None) -> DataFrame:
     """Recursive model forecasts of every (series_id, year, month) in
     ``months``: ``series_id, year, month, date, predicted_hour``.
@@ -187,21 +211,14 @@ def forecast_months(spark: SparkSession, root: str, months: DataFrame, folder: s
     """
     from peakwise.jobs import forecasting
     from peakwise.plans import forecast as fc
-    from peakwise.plans import recursive
-    from peakwise.sources.holidays import holiday_dates
 
-    t = common.tables(spark, root)
     keyed = forecasting.keyed_targets(spark, root, months)
     history = common.write_table(fc.histories(common.observations(spark, root), keyed), spark, "forecast_history")
-    days = common.write_table(recursive.horizon(history, keyed, t.peak_series, holiday_dates(t.holiday_calendar)), spark, "forecast_days")
     model = trained_model(spark, root)
     asked = months.agg(F.count("*"), F.bit_xor(F.xxhash64(K, "year", "month"))).first()
     run = json.dumps([inputs_version(spark, root), model.digest(), list(asked)])
     saved = f"{folder}/{hashlib.sha256(run.encode()).hexdigest()[:16]}"
-    out = recursive.run(spark, model, history, days, saved, until)
-    return out.join(keyed.select(*recursive.HKEYS, "year", "month", "first_day", "last_day"), recursive.HKEYS).filter(
-        F.col("date").between(F.col("first_day"), F.col("last_day"))
-    ).select(K, "year", "month", "date", "predicted_hour")
+    return forecast_histories(spark, root, model, history, keyed, saved, until)
 
 
 def recursive_forecast(
@@ -250,12 +267,12 @@ def requested_months(spark: SparkSession, root: str) -> DataFrame:
 def forecast_requested_months(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Forecasts answering the month requests, also saved as CSV files.
 
-    Steps are kept in ``folder`` (default: under the run folder), so an
-    unfinished run continues where it stopped when given the same folder.
+    Steps are kept in ``folder`` (default: a new one), so an unfinished run
+    continues where it stopped when given the same folder.
     """
     from peakwise.sources.forecast_csv import write_forecast_csv
 
-    base = folder or output_path(spark, "requests")
+    base = folder or output_path(spark, "requests", uuid.uuid4().hex)
     rows = common.write_table(
         forecast_months(spark, root, requested_months(spark, root), f"{base}/steps").select(K, "date", "predicted_hour"),
         spark, "requested_forecasts",
@@ -268,14 +285,19 @@ def forecast_csv_sink(spark: SparkSession, root: str) -> DataFrame:
     """The requested forecasts written as CSV folders and read back."""
     from peakwise.sources.forecast_csv import read_forecast_csv
 
-    base = output_path(spark, "csv_sink")
+    base = output_path(spark, "csv_sink", uuid.uuid4().hex)  # a folder holds the months of one run
     forecast_requested_months(spark, root, base)
     return read_forecast_csv(spark, f"{base}/csv")
 
 
 def monthly_backtest(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """January to July replayed with the trained model, one origin per month,
-    paired with the dense actuals; scores of all pairs are written beside."""
+    paired with the dense actuals.
+
+    The scores of all pairs, beside the majority-hour baseline on observed
+    days, are reported as ``backtest_scores``, their confusion matrix as
+    ``backtest_confusion_matrix``.
+    """
     from peakwise.jobs import forecasting
 
     months = forecasting.all_series_months(spark, root, year, list(range(1, 8)))
@@ -297,8 +319,8 @@ def monthly_backtest(spark: SparkSession, root: str, year: int = 2025) -> DataFr
         F.avg(F.when(F.col("is_imputed") == 0, (F.col("actual") == F.col("predicted")).cast("double"))).alias("a"),
         split.hit_rate(scored, "actual", maj, observed_only=True).alias("m"),
     ).first()
-    common.write_table(metrics.confusion_matrix(scored), spark, "backtest_confusion_matrix")
-    common.write_table(
+    common.report(metrics.confusion_matrix(scored), spark, "backtest_confusion_matrix")
+    common.report(
         spark.createDataFrame(
             [(s["n_pairs"], s["accuracy"], s["precision"], s["recall"], s["f1"], obs["a"], obs["m"])],
             "n_pairs bigint, accuracy double, precision double, recall double, f1 double, "

@@ -130,8 +130,12 @@ def normalised(margins: np.ndarray) -> np.ndarray:
 
 
 def inputs(features: list[str]) -> list[Column]:
-    """Feature columns as doubles; nulls (lags of a series' first days) are -1."""
-    return [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in features]
+    """Feature columns as doubles; nulls (lags of a series' first days) are -1.
+
+    Equal values can differ in their last digits by the order in which they
+    were added up; rounding makes them one value to the trees.
+    """
+    return [F.coalesce(F.round(F.col(c).cast("double"), 9), F.lit(-1.0)).alias(c) for c in features]
 
 
 def matrix(columns) -> np.ndarray:
@@ -198,8 +202,17 @@ def boost(sample: dict, label: int, known: tuple | None, rounds: int, p: BoostPa
     return label, bias, *[np.concatenate(a) for a in zip(*trees)]
 
 
+def halfway(edges: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The middle between each edge and the next higher one of the sorted ``values``."""
+    higher = np.minimum(np.searchsorted(values, edges, side="right"), len(values) - 1)
+    return (edges + values[higher]) / 2
+
+
 def labelled_sample(train: DataFrame, features: list[str], p: BoostParams) -> dict:
-    """The rows to fit on, with each feature in at most ``BINS`` bins."""
+    """The rows to fit on, with each feature in at most ``BINS`` bins.
+
+    Bins end halfway between two neighbouring values, so no value lies on a tree's limit.
+    """
     share = min(1.0, p.most_rows / max(1, train.count()))
     place = F.xxhash64("series_id", "date")
     rows = train.where(F.pmod(place, F.lit(1_000_000)) < share * 1_000_000).select(
@@ -207,6 +220,7 @@ def labelled_sample(train: DataFrame, features: list[str], p: BoostParams) -> di
     rows = rows.sort_by("_place")
     x = matrix(rows.select(features).columns)
     edges = [np.unique(c) if len(np.unique(c)) < BINS else np.unique(np.quantile(c, np.linspace(0, 1, BINS), method="lower")[1:]) for c in x.T]
+    edges = [halfway(e, np.unique(c)) for e, c in zip(edges, x.T)]
     return {"bins": np.array([np.searchsorted(e, c) for e, c in zip(edges, x.T)], np.uint8), "edges": edges,
             "label": rows["_label"].to_numpy(), "weight": rows["_weight"].to_numpy()}
 

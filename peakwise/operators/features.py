@@ -9,8 +9,7 @@ a series never sees another series' rows.
 Scale notes: a series holds one row per calendar day, so every window
 partition is bounded by its calendar length (a century is 36,500 rows)
 however many series there are. Monthly modes are an aggregate of
-``series x month`` rows joined back by key; the holiday table is broadcast
-only behind a row-count check.
+``series x month`` rows joined back by key.
 """
 
 from __future__ import annotations

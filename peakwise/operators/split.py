@@ -59,6 +59,12 @@ def sample_weights(parts: DataFrame) -> DataFrame:
     return train.withColumn("weight", base * F.exp(F.lit(RECENCY_RATE) * i))
 
 
+def training_parts(features: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """The labelled rows before ``cutoff`` without rare labels, with ``part`` and, on 'train' rows, ``weight``."""
+    parts = chronological_split(drop_rare_classes(labelled_rows(date_cutoff_split(features, cutoff))))
+    return parts.join(sample_weights(parts).select(K, "date", "weight"), [K, "date"], "left")
+
+
 def majority_hour(parts: DataFrame) -> int | None:
     """The most frequent 'train' label, ties to the smaller hour (a scalar)."""
     counts = parts.filter(F.col("part") == "train").groupBy("label").count()

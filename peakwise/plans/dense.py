@@ -1,8 +1,7 @@
 """Pipelines from the raw inputs to the dense daily series.
 
-``union_series`` is the table that feature, profile and training jobs
-read: file-fed series from ``load_series`` and feed-fed series from
-``dense_series_from_feed``, matched by column name.
+``union_dense`` gives the table that feature, profile and training jobs
+read: file-fed series and feed-fed series, matched by column name.
 """
 
 from __future__ import annotations
@@ -27,10 +26,6 @@ def dense_from_readings(current: DataFrame, series: DataFrame) -> DataFrame:
     return densify(current.select("series_id", "date", "hour"), feed.stream_registry(series))
 
 
-def dense_series_from_feed(t: Tables) -> DataFrame:
-    return dense_from_readings(feed_current(t), t.peak_series)
-
-
 def load_series(t: Tables) -> DataFrame:
     """Dense file-fed series from the delivered lines."""
     return densify(lines.winning_lines(t.peak_lines, t.peak_series), lines.file_registry(t.peak_series))
@@ -43,15 +38,3 @@ def union_dense(file_dense: DataFrame, stream_dense: DataFrame) -> DataFrame:
         .withColumn("feed", F.lit("file"))
         .unionByName(stream_dense.select(*DENSE_COLUMNS).withColumn("feed", F.lit("stream")))
     )
-
-
-def union_series(t: Tables) -> DataFrame:
-    return union_dense(load_series(t), dense_series_from_feed(t))
-
-
-def observations(t: Tables) -> DataFrame:
-    """The observations behind the dense series: winning file lines and
-    current feed readings, ``series_id, date, hour``."""
-    return lines.winning_lines(t.peak_lines, t.peak_series).unionByName(
-        feed_current(t).select("series_id", "date", "hour")
-    )

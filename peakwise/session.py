@@ -12,11 +12,14 @@ import os
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: The tables from which dense series, features and models are made.
+SERIES_TABLES = ("peak_series", "peak_obs", "peak_lines", "holiday_calendar")
+
 _LOCK = threading.Lock()
 _RUNS: dict[str, str] = {}
 _MATERIALISED: dict[tuple[str, str, str, str], tuple[str, list[str]]] = {}
@@ -67,12 +70,13 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(run_dir(spark), *parts)
 
 
-def inputs_version(spark: SparkSession, root: str) -> str:
-    """Changes when a file under ``root`` is added, removed or rewritten.
+def inputs_version(spark: SparkSession, root: str, tables: Sequence[str] = SERIES_TABLES) -> str:
+    """Changes when a file of one of the ``tables`` in ``root`` is added, removed or rewritten.
 
     Only names, sizes and times are read, not the files.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    paths = [f"{root}/{name}.parquet" for name in tables]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
              .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
     n, mixed = files.agg(F.count("*"), F.bit_xor("h")).first()
     return f"{n}-{(mixed or 0) % 2**64:016x}"
@@ -84,15 +88,16 @@ def materialise(
     name: str,
     build: Callable[[], DataFrame],
     partition_by: list[str] | None = None,
+    tables: Sequence[str] = SERIES_TABLES,
 ) -> DataFrame:
     """Write the stage ``name`` for the input folder ``root`` once per session
     and read it back; later calls in the same session reuse the written table
-    as long as the input files stay the same.
+    as long as the files of the input ``tables`` stay the same.
 
     Writing cuts the lineage, so later stages start from a Parquet scan and a
     lost executor recomputes only from this table.
     """
-    key = (_session_key(spark), root, inputs_version(spark, root), name)
+    key = (_session_key(spark), root, inputs_version(spark, root, tables), name)
     with _LOCK:
         found = _MATERIALISED.get(key)
     if found is None:
@@ -114,3 +119,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (never a local one)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match ``pattern`` and were written completely."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(f.getPath().getParent().toString() for f in found)

@@ -4,11 +4,10 @@ Rules, in order: a message id counts once; a row is rejected with the
 first failing reason; among the rest the latest arrival wins per series
 and day (equal arrival times go to the larger message id).
 
-Scale notes: the copy removal is an aggregation on ``obs_id`` and the
-winner choice an aggregation on ``(series_id, date)``; both combine
-map-side, so a hot id or a hot series day collapses to one row per map
-task before the shuffle. The registry join is broadcast only behind a
-row-count check.
+Scale notes: copies can't change which reading of a day is the latest, so
+the winner choice is one aggregation on ``(series_id, date)`` over all
+messages, combined map-side. Copies are removed only where messages are
+listed or counted, after the filter.
 """
 
 from __future__ import annotations
@@ -35,10 +34,10 @@ def distinct_messages(obs: DataFrame) -> DataFrame:
 
 
 def classify(obs: DataFrame, series: DataFrame) -> DataFrame:
-    """Distinct messages with the normalised id and the first failing reason
-    (null for rows that pass every rule)."""
+    """Messages with the normalised id and the first failing reason (null for
+    rows that pass every rule), copies included."""
     reg = stream_registry(series).select(F.col("series_id").alias("_sid"), F.lit(True).alias("_known"))
-    msgs = distinct_messages(obs).withColumn("_sid", normalise_id("series_id"))
+    msgs = obs.withColumn("_sid", normalise_id("series_id"))
     joined = msgs.join(reg, "_sid", "left")
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_series"))
@@ -50,8 +49,8 @@ def classify(obs: DataFrame, series: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason)
 
 
-def accepted_messages(obs: DataFrame, series: DataFrame) -> DataFrame:
-    """Distinct messages that pass every rule, with the normalised id."""
+def passing_messages(obs: DataFrame, series: DataFrame) -> DataFrame:
+    """Messages that pass every rule, with the normalised id, copies included."""
     return (
         classify(obs, series)
         .filter(F.col("reason").isNull())
@@ -67,9 +66,14 @@ def accepted_messages(obs: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def accepted_messages(obs: DataFrame, series: DataFrame) -> DataFrame:
+    """Distinct messages that pass every rule."""
+    return distinct_messages(passing_messages(obs, series))
+
+
 def feed_rejects(obs: DataFrame, series: DataFrame) -> DataFrame:
     """Distinct messages that fail a rule, with the raw id and the reason."""
-    return classify(obs, series).filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return distinct_messages(classify(obs, series).filter(F.col("reason").isNotNull())).select(*REJECT_COLUMNS)
 
 
 def latest_per_day(readings: DataFrame) -> DataFrame:
@@ -87,4 +91,4 @@ def latest_per_day(readings: DataFrame) -> DataFrame:
 
 def current_readings(obs: DataFrame, series: DataFrame) -> DataFrame:
     """The current reading of every (series, day) of the feed."""
-    return latest_per_day(accepted_messages(obs, series).select(*CURRENT_COLUMNS))
+    return latest_per_day(passing_messages(obs, series).select(*CURRENT_COLUMNS))

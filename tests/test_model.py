@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from peakwise.jobs import model
+from peakwise.jobs import common, evaluation, forecasting, model, studies
+from peakwise.operators import features as feat
+from peakwise.plans import forecast as fc
+from peakwise.sources import model_registry
+from peakwise.sources.holidays import holiday_dates
 
 
 def test_training_and_validation_beat_majority(spark, small):
@@ -37,3 +41,51 @@ def test_holdout_scores(spark, small):
     row = model.evaluate_holdout(spark, small).first()
     assert row["n_rows"] >= row["n_observed"] > 0
     assert 0.0 <= row["accuracy"] <= 1.0
+    matrix = spark.table("holdout_confusion_matrix")
+    assert matrix.where("actual = predicted").agg(F.sum("n") / matrix.agg(F.sum("n")).first()[0]).first()[0] == row["matrix_accuracy"]
+
+
+def test_forecast_days_are_the_models_own_predictions(spark, small):
+    """All days of a forecast month, predicted again from the feature table over history and forecast."""
+    months = fc.calendar_months(forecasting.registry(spark, small), 2025, 8)
+    keyed = forecasting.keyed_targets(spark, small, months)
+    past = fc.histories(common.observations(spark, small), keyed)
+    forecast = model.recursive_forecast(spark, small).cache()
+    t = common.tables(spark, small)
+    # Days between the last observation and the month are forecast too; they belong to other months and aren't returned.
+    whole = past.groupBy("series_id").agg(F.max("date").alias("last"), F.count("*").alias("n")).where("last = '2025-07-31' and n >= 30")
+    dense = past.select("series_id", "date", "hour", "is_imputed").union(forecast.select("series_id", "date", "predicted_hour", F.lit(0))).join(whole, "series_id", "left_semi")
+    table = feat.build_features(dense, t.peak_series, holiday_dates(t.holiday_calendar)).where("date >= '2025-08-01'")
+    again = model.trained_model(spark, small).predict(table).cache()
+    assert again.count() > 0 and again.where("hour <> predicted_hour").count() == 0
+
+
+def test_whole_study(spark, small):
+    row = studies.train_evaluate_backtest(spark, small).first()
+    assert row["n_backtest"] > 0 and row["holdout_accuracy"] == model.evaluate_holdout(spark, small).first()["accuracy"]
+    scores = spark.table("backtest_scores").first()
+    assert scores["n_pairs"] == row["n_backtest"] and scores["accuracy_observed"] == row["backtest_observed_accuracy"]
+    leads = studies.backtest_accuracy_by_lead(spark, small).toPandas()
+    assert leads["n_pairs"].sum() == row["n_backtest"] and leads["lead_days"].min() >= 1
+    assert abs((leads["accuracy"] * leads["n_pairs"]).sum() / row["n_backtest"] - row["backtest_accuracy"]) < 1e-9
+    known = studies.backtest_as_known(spark, small).toPandas()
+    assert (known["n_pairs"] > 0).all() and known["origin_month"].between(1, 7).all()
+
+
+def test_exchanged_features(spark, small):
+    found = studies.feature_importance(spark, small).toPandas()
+    assert len(found) == 22 and (found["accuracy"] == model.evaluate_holdout(spark, small).first()["accuracy"]).all()
+    constant = [c for c in found["feature"] if evaluation.holdout_rows(spark, small).select(c).distinct().count() == 1]
+    assert (found.set_index("feature").loc[constant, "accuracy_drop"] == 0).all() and found["accuracy_drop"].max() > 0
+
+
+def test_better_model_is_promoted(spark, small, tmp_path):
+    registry = str(tmp_path / "registry")
+    assert model_registry.promoted(spark, registry) is None
+    rows = {r["model"]: r for r in studies.retrain_and_promote(spark, small, registry=registry).collect()}
+    better = "candidate" if rows["candidate"]["accuracy"] > rows["current"]["accuracy"] else "current"
+    assert rows[better]["is_kept"] == 1 and rows["current"]["n_train"] < rows["candidate"]["n_train"]
+    in_use = model_registry.promoted(spark, registry)
+    assert (in_use == model.fitted_model(spark, small)[0]) == (better == "current")
+    (tmp_path / "registry" / "000000002").mkdir()  # a promotion that was cut short
+    assert model_registry.promoted(spark, registry) == in_use

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from peakwise.session import materialise
+from peakwise.session import finished_writes, materialise
 
 
 def test_new_rows_and_other_folders_are_seen(spark, tmp_path):
     def total(folder: str) -> int:
-        return materialise(spark, folder, "total", lambda: spark.read.parquet(f"{folder}/t.parquet").groupBy().count()).first()[0]
+        return materialise(spark, folder, "total", lambda: spark.read.parquet(f"{folder}/t.parquet").groupBy().count(), tables=["t"]).first()[0]
 
     first, second = str(tmp_path / "a"), str(tmp_path / "b")
     spark.range(3).write.parquet(f"{first}/t.parquet")
     spark.range(5).write.parquet(f"{second}/t.parquet")
     assert [total(first), total(second), total(first)] == [3, 5, 3]
     spark.range(4).write.mode("append").parquet(f"{first}/t.parquet")
+    spark.range(9).write.parquet(f"{first}/other.parquet")
     assert [total(first), total(second)] == [7, 5]
+
+
+def test_only_complete_writes_are_found(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "runs" / "a"))
+    (tmp_path / "runs" / "b").mkdir()
+    assert [p.split("/")[-1] for p in finished_writes(spark, f"{tmp_path}/runs/*")] == ["a"]
