@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peakwise.llm.batches import freeing
+from peakwise.llm.batches import portions
 
 #: Unicode ranges of the larger scripts, as first and last code point. Other letters share one more script.
 SCRIPTS = {
@@ -59,7 +59,7 @@ BARRED, SWITCH = 60.0, 12.0
 SMOOTHING = 2000.0
 UNKNOWN = "und"
 #: Letters times languages that are scored at once.
-CHUNK = 4_000_000
+CHUNK = 2_000_000
 
 
 @lru_cache(maxsize=1)
@@ -183,7 +183,7 @@ def learn_languages(docs: DataFrame) -> Profiles:
                 yield pa.RecordBatch.from_arrays([pa.array([language] * len(at)), pa.array(at.astype(np.int32)), pa.array(cells[at])], ["lang", "cell", "n"])
             counts.clear()
 
-        for batch in freeing(batches):
+        for batch in portions(batches):
             for language in batch["lang"].unique():
                 rows = batch.filter(pa.compute.equal(batch["lang"], language))
                 words = Words(rows["text"].to_pylist())
@@ -241,7 +241,7 @@ def label_languages(docs: DataFrame, known: Profiles) -> DataFrame:
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array(known.languages, object)
-        for batch in freeing(batches):
+        for batch in portions(batches):
             texts = [t.as_py() or "" for t in batch["text"]]
             n, words = len(texts), Words(texts if len(names) else [""] * len(texts))
             label = known.labels(words, n) if len(words) else np.empty(0, np.int64)
