@@ -5,7 +5,8 @@ grows; the best of all of them is the current reading. A batch that is repeated
 after a stop adds rows that change nothing, so results are the same for any
 batch boundaries and any number of restarts. No row is too late: there is no
 watermark. Every ``COMPACT_EVERY`` batches the tables are written anew without
-the rows that no longer count, so a batch doesn't slow down with the stream's age.
+the rows that no longer count, so they grow with the series days, not with the
+messages. The former tables stay on disk until someone deletes them.
 
 A stream keeps everything in one folder: ``progress`` and its tables. Started
 again with the same folder, it goes on after the last finished batch.
