@@ -173,7 +173,9 @@ def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
 def score_saved_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Archived forecasts scored month by month on observed days, beside the
     majority-hour baseline."""
-    maj = split.majority_hour(training_parts(spark, root))
+    # Splitting takes no features, so the dense series stands in for the feature table.
+    labelled = split.labelled_rows(split.date_cutoff_split(common.union_series(spark, root)))
+    maj = split.majority_hour(split.chronological_split(split.drop_rare_classes(labelled)))
     pairs = align_forecast_actuals(spark, root, observed_only=True)
     return pairs.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.count(F.lit(1)).alias("n_pairs"),
