@@ -6,7 +6,10 @@ import datetime as dt
 
 import pytest
 
-from peakwise.operators import features, metrics, split
+from pyspark.sql import functions as F
+
+from peakwise.operators import densify, features, metrics, split
+from peakwise.plans import forecast
 
 K = "series_id"
 
@@ -54,3 +57,39 @@ def test_rare_labels_go_and_the_first_four_fifths_train(spark):
     rows = days(spark, [9, 9, 10, 10, 10, 7, 11, 11], dt.date(2024, 1, 1)).selectExpr("*", "hour AS label")
     parts = split.chronological_split(split.drop_rare_classes(rows)).orderBy("date").collect()
     assert [(r["label"], r["part"]) for r in parts] == [(9, "train"), (9, "train"), (10, "train"), (10, "train"), (10, "train"), (11, "valid"), (11, "valid")]
+
+
+def test_missing_days_are_made_where_the_observations_are(spark):
+    starts = spark.createDataFrame([("a", dt.date(2024, 1, 1)), ("b", dt.date(2024, 1, 5))], "series_id string, start_date date")
+    obs = spark.createDataFrame([("a", dt.date(2024, 1, d), d) for d in (3, 4, 7)] + [("b", dt.date(2024, 1, d), d) for d in (2, 5)], "series_id string, date date, hour int")
+    got = densify.completed_calendar(obs, starts)
+    assert sorted((s, d.day, h) for s, d, h in got.collect()) == [
+        ("a", 1, None), ("a", 2, None), ("a", 3, 3), ("a", 4, 4), ("a", 5, None), ("a", 6, None), ("a", 7, 7), ("b", 5, 5)]
+    assert shuffles(densify.densify(obs, starts)) == 2  # the observations and the start dates
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_newest_rows_are_found_without_sorting_the_table(spark):
+    rows = days(spark, [9, 12], dt.date(2024, 1, 1)).union(days(spark, [7], dt.date(2024, 3, 1), "b"))
+    newest = features.latest_row(rows)
+    assert sorted(map(tuple, newest.collect())) == [("a", dt.date(2024, 1, 2), 12, 0), ("b", dt.date(2024, 3, 1), 7, 0)]
+    assert "Sort" not in newest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_parts_and_weights_need_one_shuffle_of_the_features(spark):
+    rows = days(spark, [9, 9, 9, 9, 9], dt.date(2024, 1, 1)).selectExpr("series_id", "date", "hour", "int(date = '2024-01-02') AS is_imputed")
+    parts = split.sample_weights(split.chronological_split(rows))
+    got = [r["weight"] for r in parts.orderBy("date").collect()]
+    assert got == [1.0, pytest.approx(0.7 * 1.00001), pytest.approx(1.00002), pytest.approx(1.00003), None]
+    assert shuffles(parts) == 1
+
+
+def test_condensed_history_keeps_the_last_days_and_counts_the_others(spark):
+    history = days(spark, [9] * 300 + [11] * 800, dt.date(2022, 1, 1)).withColumn("cutoff", F.lit(dt.date(2025, 1, 5)))
+    got = forecast.condensed(history).orderBy("date", "hour").collect()
+    assert sum(r["n"] for r in got) == 1100 and len(got) < 60
+    assert [(r["date"].isoformat(), r["hour"], r["n"]) for r in got[:2]] == [("2022-01-01", 9, 300), ("2022-01-01", 11, 65)]
+    assert [(r["date"], r["n"]) for r in got[-30:]] == [(dt.date(2025, 1, 4) - dt.timedelta(days=i), 1) for i in range(29, -1, -1)]
