@@ -30,15 +30,24 @@ def _walked(model: PeakHourModel, x: np.ndarray) -> np.ndarray:
 def test_scores_equal_a_walk_down_the_trees_and_take_far_less_time():
     model, x = _model(), np.random.default_rng(6).choice([-1, 0.5, 1, 3.5, 7.25, 9, 20.5, 23], (1280, 6))
     seconds = {}
-    for way in (_walked, PeakHourModel.outputs):
+    by_leaves = lambda model, x: next(model.outputs(x))
+    for way in (_walked, by_leaves):
         way(model, x[:64])
         start = time.process_time()
-        got = np.concatenate([way(model, part) for part in boosting.slices(x)])
+        got = np.concatenate([way(model, part).copy() for part in boosting.slices(x)])
         seconds[way] = time.process_time() - start
         if way is _walked:
             expected = got
     assert np.array_equal(got, expected)
-    assert seconds[PeakHourModel.outputs] < seconds[_walked] / 2
+    assert np.array_equal(np.concatenate([part.copy() for part in model.outputs(x)]), expected)
+    assert seconds[by_leaves] < seconds[_walked] / 2
+
+
+def test_only_fractions_are_rounded(spark):
+    rows = spark.createDataFrame([(3, 0.1 + 0.2), (None, None)], "whole int, fraction double")
+    columns = boosting.inputs(rows, ["whole", "fraction"])
+    assert [tuple(r) for r in rows.select(*columns).collect()] == [(3.0, 0.3), (-1.0, -1.0)]
+    assert "round" not in str(columns[0]) and "round" in str(columns[1])
 
 
 def test_losses_of_known_rounds_are_not_measured_again(spark):
