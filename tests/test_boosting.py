@@ -30,17 +30,20 @@ def _walked(model: PeakHourModel, x: np.ndarray) -> np.ndarray:
 def test_scores_equal_a_walk_down_the_trees_and_take_far_less_time():
     model, x = _model(), np.random.default_rng(6).choice([-1, 0.5, 1, 3.5, 7.25, 9, 20.5, 23], (1280, 6))
     seconds = {}
-    by_leaves = lambda model, x: next(model.outputs(x))
-    for way in (_walked, by_leaves):
+    for way in (_walked, PeakHourModel.outputs):
         way(model, x[:64])
         start = time.process_time()
-        got = np.concatenate([way(model, part).copy() for part in boosting.slices(x)])
+        got = np.concatenate([way(model, part) for part in boosting.slices(x)])
         seconds[way] = time.process_time() - start
         if way is _walked:
             expected = got
     assert np.array_equal(got, expected)
-    assert np.array_equal(np.concatenate([part.copy() for part in model.outputs(x)]), expected)
-    assert seconds[by_leaves] < seconds[_walked] / 2
+    assert seconds[PeakHourModel.outputs] < seconds[_walked] / 2
+
+
+def test_rows_scored_together_score_as_they_do_alone():
+    model, x = _model(), np.random.default_rng(6).choice([-1, 0.5, 1, 3.5, 7.25, 9, 20.5, 23], (1280, 6))
+    assert np.array_equal(model.outputs(x), _walked(model, x))
 
 
 def test_only_fractions_are_rounded(spark):
