@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from peakwise.jobs import common
 from peakwise.session import finished_writes, materialise
 
 
@@ -22,3 +23,8 @@ def test_only_complete_writes_are_found(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "runs" / "a"))
     (tmp_path / "runs" / "b").mkdir()
     assert [p.split("/")[-1] for p in finished_writes(spark, f"{tmp_path}/runs/*")] == ["a"]
+
+
+def test_united_series_are_read_where_their_parts_were_written(spark, small):
+    files = common.union_series(spark, small).inputFiles()
+    assert {f.split("/stages/")[1].split("-")[0] for f in files} == {"file_dense", "stream_dense"}
