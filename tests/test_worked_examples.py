@@ -93,3 +93,14 @@ def test_condensed_history_keeps_the_last_days_and_counts_the_others(spark):
     assert sum(r["n"] for r in got) == 1100 and len(got) < 60
     assert [(r["date"].isoformat(), r["hour"], r["n"]) for r in got[:2]] == [("2022-01-01", 9, 300), ("2022-01-01", 11, 65)]
     assert [(r["date"], r["n"]) for r in got[-30:]] == [(dt.date(2025, 1, 4) - dt.timedelta(days=i), 1) for i in range(29, -1, -1)]
+
+
+def test_windows_and_parts_leave_the_feature_rows_where_they_are(spark):
+    rows = days(spark, [9, 9, 7, 9, 9, 9], dt.date(2024, 1, 1))
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan(features.with_window_features(rows))
+    parts = split.training_parts(rows)
+    assert "Window" not in plan(parts) and "SortMergeJoin" not in plan(parts)
+    # The only day with hour 7 is dropped, and the days after it move up.
+    got = [(r["part"], r["weight"]) for r in parts.orderBy("date").collect()]
+    assert got == [*[("train", pytest.approx(1 + 0.00001 * i, abs=1e-9)) for i in range(4)], ("valid", None)]
