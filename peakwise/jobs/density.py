@@ -79,18 +79,22 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
     return feature_table(spark, root).select(K, "date", *density.COORDS)
 
 
-def dbscan_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Density cluster of every feature row; -1 marks noise."""
+def clustered_days(spark: SparkSession, root: str) -> DataFrame:
+    """Every feature row's point with its density cluster (shared stage)."""
     from peakwise.session import materialise
 
-    return materialise(spark, root, "dbscan_clusters", lambda: density.dbscan(_rows(spark, root)))
+    return materialise(spark, root, "clustered_days", lambda: density.dbscan(_rows(spark, root)))
+
+
+def dbscan_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Density cluster of every feature row; -1 marks noise."""
+    return clustered_days(spark, root).select(K, "date", "cluster", "is_anomaly")
 
 
 def density_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Noise rows of the density clustering; prints their count and the first five."""
-    noise = dbscan_clusters(spark, root).filter("is_anomaly = 1").select(K, "date")
-    out = _rows(spark, root).join(noise, [K, "date"], "left_semi").select(K, "date", *density.COORDS)
-    print(f"{noise.count()} density anomalies; the first five:")
+    out = clustered_days(spark, root).filter("is_anomaly = 1").select(K, "date", *density.COORDS)
+    print(f"{out.count()} density anomalies; the first five:")
     out.orderBy(K, "date").show(5)
     return out
 
@@ -98,10 +102,11 @@ def density_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def anomaly_share_by_zone(spark: SparkSession, root: str) -> DataFrame:
     """Anomaly counts and shares per zone and year."""
     zones = common.tables(spark, root).peak_series.select(K, "zone")
-    c = dbscan_clusters(spark, root).join(zones, K, "inner")
-    return c.groupBy("zone", F.year("date").alias("year")).agg(
-        F.count(F.lit(1)).alias("n_days"),
-        F.sum("is_anomaly").cast("bigint").alias("n_anomalies"),
+    years = dbscan_clusters(spark, root).groupBy(K, F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("is_anomaly").alias("noise"))
+    return years.join(zones, K, "inner").groupBy("zone", "year").agg(
+        F.sum("n").alias("n_days"),
+        F.sum("noise").cast("bigint").alias("n_anomalies"),
     ).withColumn("anomaly_share", F.col("n_anomalies") / F.col("n_days"))
 
 
@@ -120,8 +125,8 @@ FROM clusters c JOIN peak_series s USING (series_id) GROUP BY ALL"""
 def anomaly_hours_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Per zone, the weekday and hour combinations with noise days, ranked by their number."""
     zones = common.tables(spark, root).peak_series.select(K, "zone")
-    days = dbscan_clusters(spark, root).join(_rows(spark, root).select(K, "date", "dow", "hour"), [K, "date"]).join(zones, K)
-    counts = days.groupBy("zone", "dow", "hour").agg(F.count("*").alias("n_days"), F.sum("is_anomaly").cast("bigint").alias("n_anomalies"))
+    days = clustered_days(spark, root).groupBy(K, "dow", "hour").agg(F.count("*").alias("n"), F.sum("is_anomaly").alias("noise")).join(zones, K)
+    counts = days.groupBy("zone", "dow", "hour").agg(F.sum("n").alias("n_days"), F.sum("noise").cast("bigint").alias("n_anomalies"))
     by_number = Window.partitionBy("zone").orderBy(F.desc("n_anomalies"))  # at most 7 x 24 rows
     return counts.where("n_anomalies > 0").select("*", (F.col("n_anomalies") / F.col("n_days")).alias("anomaly_share"), F.rank().over(by_number).alias("noise_rank"))
 

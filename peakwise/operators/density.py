@@ -4,7 +4,7 @@ Each day is the point (dow, month, is_weekend, hour), unscaled, with
 Euclidean distance, ``eps`` 1.5 and ``min_samples`` 15, per series.
 
 Equal days collapse to one weighted point, so a series has at most
-7 x 12 x 24 = 2,016 points however long it is. The points are shuffled once by
+7 x 12 x 24 = 2,016 points however long it is. The days are shuffled once by
 series, and each series' clusters are found with array operations:
 
 1. Neighbours are the points at the integer offsets within ``eps``.
@@ -21,9 +21,8 @@ import itertools
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 K = "series_id"
 COORDS = ["dow", "month", "is_weekend", "hour"]
@@ -38,11 +37,6 @@ def neighbour_offsets(eps: float = EPS, dims: int = 4) -> list[tuple[int, ...]]:
     return [o for o in itertools.product(rng, repeat=dims) if sum(x * x for x in o) <= eps * eps + 1e-9]
 
 
-def weighted_points(rows: DataFrame) -> DataFrame:
-    """Distinct points per series with their row count and first date."""
-    return rows.groupBy(K, *COORDS).agg(F.count(F.lit(1)).alias("n"), F.min("date").alias("first_date"))
-
-
 def neighbour_edges(points: np.ndarray, eps: float) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of the points within ``eps``, each point with itself too."""
     code = lambda p: ((p[:, 0] * 64 + p[:, 1]) * 64 + p[:, 2]) * 64 + p[:, 3]
@@ -82,21 +76,16 @@ def cluster_numbers(points: np.ndarray, days: np.ndarray, first: np.ndarray, eps
     return np.where(found < len(points), found, -1)
 
 
-def cluster_points(rows: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
-    """Cluster number per distinct point of each series (-1 for noise)."""
-    points = weighted_points(rows).select(K, *COORDS, "n", F.unix_date("first_date").alias("first_day"))
-
-    def clustered(series: pd.DataFrame) -> pd.DataFrame:
-        numbers = cluster_numbers(series[COORDS].to_numpy(), series["n"].to_numpy(), series["first_day"].to_numpy(), eps, min_samples)
-        return series[[K, *COORDS]].assign(cluster=numbers)
-
-    kinds = dict(points.dtypes)
-    return points.groupBy(K).applyInPandas(clustered, ", ".join(f"{c} {kinds[c]}" for c in (K, *COORDS)) + ", cluster int")
-
-
 def dbscan(rows: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES) -> DataFrame:
-    """``series_id, date, cluster, is_anomaly`` for every row."""
-    labels = cluster_points(rows, eps, min_samples)
-    return rows.select(K, "date", *COORDS).join(labels, [K, *COORDS], "inner").select(
-        K, "date", "cluster", (F.col("cluster") == -1).cast("int").alias("is_anomaly")
-    )
+    """Adds ``cluster`` (-1 for noise) and ``is_anomaly`` to every row."""
+
+    def clustered(series: pa.Table) -> pa.Table:
+        days = np.column_stack([series[c].to_numpy() for c in COORDS]).astype(np.int64)
+        _, one, point, n = np.unique(days @ [64**3, 64**2, 64, 1], return_index=True, return_inverse=True, return_counts=True)
+        first = np.full(len(n), np.iinfo(np.int64).max)
+        np.minimum.at(first, point, series["date"].cast(pa.int32()).to_numpy().astype(np.int64))
+        cluster = cluster_numbers(days[one], n, first, eps, min_samples)[point]
+        return series.append_column("cluster", pa.array(cluster, pa.int32())).append_column("is_anomaly", pa.array(cluster == -1).cast(pa.int32()))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    return rows.groupBy(K).applyInArrow(clustered, f"{schema}, cluster int, is_anomaly int")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from peakwise.operators.density import cluster_numbers
+from peakwise.operators.density import cluster_numbers, dbscan
 
 
 def test_clusters_of_random_points():
@@ -27,3 +27,11 @@ def test_clusters_of_random_points():
         for i in np.flatnonzero(~core):
             want[i] = min((want[j] for j in np.flatnonzero(near[i] & core)), default=-1)
         assert (cluster_numbers(points, days, first, 1.5, 15) == want).all()
+
+
+def test_days_are_shuffled_once_and_not_joined(spark):
+    rows = spark.sql("select 'a' series_id, date_add(date'2024-01-01', int(id)) date, 0 dow, 1 month, 0 is_weekend, int(if(id < 15, 10, 20)) hour from range(16)")
+    found = dbscan(rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    assert [(r["cluster"], r["is_anomaly"]) for r in found.orderBy("date").collect()] == [(0, 0)] * 15 + [(-1, 1)]
