@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from peakwise.jobs import common
-from peakwise.session import finished_writes, materialise
+from peakwise.session import by_series, finished_writes, materialise
 
 
 def test_new_rows_and_other_folders_are_seen(spark, tmp_path):
@@ -28,3 +30,11 @@ def test_only_complete_writes_are_found(spark, tmp_path):
 def test_united_series_are_read_where_their_parts_were_written(spark, small):
     files = common.union_series(spark, small).inputFiles()
     assert {f.split("/stages/")[1].split("-")[0] for f in files} == {"file_dense", "stream_dense"}
+
+
+def test_tasks_of_series_stay_as_small_when_rows_grow(spark):
+    rows = spark.range(1000).selectExpr("cast(id % 7 as string) as series_id", "id")
+    partitions = [by_series(rows, n).rdd.getNumPartitions() for n in (10, 1_000_000, 30_000_000, 300_000_000)]
+    assert partitions == [1, 25, 101, 1001]
+    together = by_series(rows, 30_000_000).groupBy("series_id").agg(F.count_distinct(F.spark_partition_id()).alias("n"))
+    assert {r["n"] for r in together.collect()} == {1}
