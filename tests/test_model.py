@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from peakwise.jobs import common, evaluation, forecasting, model, studies
+from peakwise.jobs.features import feature_table
 from peakwise.operators import features as feat
 from peakwise.plans import forecast as fc
 from peakwise.sources import model_registry
@@ -89,3 +90,8 @@ def test_better_model_is_promoted(spark, small, tmp_path):
     assert (in_use == model.fitted_model(spark, small)[0]) == (better == "current")
     (tmp_path / "registry" / "000000002").mkdir()  # a promotion that was cut short
     assert model_registry.promoted(spark, registry) == in_use
+
+
+def test_training_parts_are_read_from_the_feature_table(spark, small):
+    features = set(feature_table(spark, small).inputFiles())
+    assert features & set(evaluation.training_parts(spark, small).inputFiles())
