@@ -60,3 +60,22 @@ def test_losses_of_known_rounds_are_not_measured_again(spark):
     assert [r["round"] for r in every] == [1, 2, 3, 4, 5, 6]
     later = sorted(boosting.round_losses(model, rows, 4))
     assert [r["round"] for r in later] == [5, 6] and np.allclose([r["logloss"] for r in later], [r["logloss"] for r in every[4:]])
+
+
+def test_losses_are_those_of_the_summed_outputs(spark):
+    model = _model(7)
+    x = np.random.default_rng(8).choice([-1, 0.5, 1, 3.5, 7.25, 9, 20.5, 23], (900, 6))
+    labels = np.arange(900) % 21  # the last one is in no class
+    rows = spark.createDataFrame([(int(y), *map(float, v)) for y, v in zip(labels, x)], "label int, a double, b double, c double, d double, e double, f double")
+    p = boosting.normalised(model.bias[:, None] + model.outputs(x).cumsum(2))
+    true = np.where((labels < 20)[:, None], p[np.arange(900), labels.clip(max=19)], 0)
+    expected = -np.log(np.maximum(true, boosting.PROB_FLOOR)).mean(0)
+    assert np.allclose([r["logloss"] for r in sorted(boosting.round_losses(model, rows))], expected, rtol=1e-12)
+
+
+def test_trees_taken_apart_give_the_same_outputs():
+    model, x = _model(), np.random.default_rng(6).choice([-1, 0.5, 1, 3.5, 7.25, 9, 20.5, 23], (1280, 6))
+    found = np.zeros((1280, 2000))
+    for rows, trees, part in model.outputs_by_part(x, 300):
+        found[rows, trees] += part
+    assert np.array_equal(found.reshape(1280, 20, 100), _walked(model, x))
