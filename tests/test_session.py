@@ -36,5 +36,5 @@ def test_tasks_of_series_stay_as_small_when_rows_grow(spark):
     rows = spark.range(1000).selectExpr("cast(id % 7 as string) as series_id", "id")
     partitions = [by_series(rows, n).rdd.getNumPartitions() for n in (10, 1_000_000, 30_000_000, 300_000_000)]
     assert partitions == [1, 25, 101, 1001]
-    together = by_series(rows, 30_000_000).groupBy("series_id").agg(F.count_distinct(F.spark_partition_id()).alias("n"))
-    assert {r["n"] for r in together.collect()} == {1}
+    places = by_series(rows, 30_000_000).select("series_id", F.spark_partition_id().alias("task")).distinct()
+    assert places.count() == 7
